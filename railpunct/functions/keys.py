@@ -49,3 +49,18 @@ def route_key(service: str = "service", origin: str = "origin_station",
 def punctuality_key(month: str = "month_start", route: Column | str = "route_key") -> Column:
     """Key of a route-month: the month as ``YYYY-MM-DD`` and the route key."""
     return surrogate_key(F.date_format(F.col(month), "yyyy-MM-dd"), route)
+
+
+def row_hash_sql(columns: Iterable[str]) -> str:
+    """DuckDB text of ``row_hash`` over the given columns."""
+    pieces = [
+        f"CASE WHEN {c} IS NULL THEN 'N' ELSE CAST(length({c}) AS VARCHAR) || ':' || {c} END"
+        for c in sorted(columns)
+    ]
+    return "md5(concat_ws('|', " + ", ".join(pieces) + "))"
+
+
+def surrogate_key_sql(*parts: str) -> str:
+    """DuckDB text of ``surrogate_key`` over SQL expressions."""
+    texts = [f"coalesce(CAST({p} AS VARCHAR), '{NULL_KEY_PART}')" for p in parts]
+    return "md5(concat_ws('-', " + ", ".join(texts) + "))"

@@ -118,3 +118,33 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 def on_time_rate(late: Column | str, ran: Column | str) -> Column:
     """One minus late over ran, as a ratio of sums; null when nothing ran."""
     return F.lit(1.0) - ratio(late, ran)
+
+
+# The same readings in DuckDB SQL, for reference queries that check the Spark
+# plans on the same tables. ``{x}`` is the column.
+PLAIN_DECIMAL_SQL = r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*"
+AS_DOUBLE_SQL = (
+    "(CASE WHEN regexp_full_match({x}, '" + PLAIN_DECIMAL_SQL + "') THEN TRY_CAST(trim({x}) AS DOUBLE)"
+    " WHEN lower(trim({x})) = 'nan' THEN 'NaN'::DOUBLE END)"
+)
+AS_INT_SQL = (
+    "(CASE WHEN regexp_full_match({x}, '" + PLAIN_DECIMAL_SQL + "')"
+    " THEN TRY_CAST(round(TRY_CAST(trim({x}) AS DECIMAL(38,9)), 0) AS INTEGER) END)"
+)
+WHITESPACE_SQL = "(' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || chr(160))"
+STRIP_SQL = "trim({x}, " + WHITESPACE_SQL + ")"
+
+
+def sql_double(x: str) -> str:
+    """DuckDB text of ``as_double`` for column ``x``."""
+    return AS_DOUBLE_SQL.format(x=x)
+
+
+def sql_int(x: str) -> str:
+    """DuckDB text of ``as_int`` for column ``x``."""
+    return AS_INT_SQL.format(x=x)
+
+
+def sql_strip(x: str) -> str:
+    """DuckDB text of ``strip_spaces`` for column ``x``."""
+    return STRIP_SQL.format(x=x)

@@ -64,3 +64,14 @@ def latest_file_rows(feed: DataFrame) -> DataFrame:
     """
     latest = feed.select(F.max(SNAPSHOT_FILE)).scalar()
     return feed.where(F.col(SNAPSHOT_FILE) == latest)
+
+
+def latest_versions_sql(table: str, columns: Sequence[str], key: Sequence[str]) -> str:
+    """DuckDB text of ``latest_versions`` over a feed table (feed columns plus ``first_file``)."""
+    from railpunct.functions.keys import row_hash_sql
+
+    cols = ", ".join(columns)
+    return f"""(SELECT * FROM (SELECT {cols}, min({SNAPSHOT_FILE}) AS first_file
+                FROM {table} GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY {', '.join(key)}
+                             ORDER BY first_file DESC, {row_hash_sql(columns)}) = 1)"""

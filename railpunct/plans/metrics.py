@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from railpunct.functions.parse import month_index, on_time_rate, ratio
 from railpunct.operators.joins import bounded_broadcast
-from railpunct.plans.star import StarInputs, season
+from railpunct.plans.star import StarInputs, season, star_sql
 from railpunct.sources.feeds import TGV_NATIONAL, read_feed
 
 NATIONAL = "National"
@@ -337,3 +337,183 @@ def station_traffic(spark: SparkSession, root: str) -> DataFrame:
     ).select("station", F.col("year").cast("int").alias("year"), "service",
              F.col("planned_departing").cast("long").alias("planned_departing"),
              F.col("planned_arriving").cast("long").alias("planned_arriving"))
+
+
+# DuckDB references of the metrics over the star schema's common table expressions.
+_RATE_SQL = "1 - CAST(sum(trains_late_arrival) AS DOUBLE) / nullif(sum(trains_ran), 0)"
+_SUMS_SQL = ("sum(trains_ran)::BIGINT AS trains_ran, "
+             "sum(trains_late_arrival)::BIGINT AS trains_late_arrival")
+
+PUNCTUALITY_BY_MONTH_SERVICE_SQL = star_sql(f"""
+SELECT month_start, service, {_SUMS_SQL}, {_RATE_SQL} AS punctuality_rate
+FROM facts GROUP BY month_start, service""")
+
+PUNCTUALITY_BY_ROUTE_SQL = star_sql(f"""
+SELECT route_key, service, origin_station, destination_station, count(*) AS fact_rows,
+       {_SUMS_SQL}, {_RATE_SQL} AS punctuality_rate
+FROM facts GROUP BY route_key, service, origin_station, destination_station""")
+
+WEIGHTED_DELAY_AVERAGES_SQL = star_sql("""
+SELECT month_start, service,
+  sum(delay_minutes_all_arrival) / nullif(sum(CASE WHEN delay_minutes_all_arrival IS NOT NULL
+      THEN trains_ran END), 0) AS avg_delay_all_arrival,
+  sum(delay_minutes_late_arrival) / nullif(sum(CASE WHEN delay_minutes_late_arrival IS NOT NULL
+      THEN trains_late_arrival END), 0) AS avg_delay_late_arrival,
+  sum(journey_minutes) / nullif(sum(CASE WHEN journey_minutes IS NOT NULL
+      THEN trains_ran END), 0) AS avg_journey_minutes
+FROM facts GROUP BY month_start, service""")
+
+CAUSE_MIX_SQL = star_sql("""
+SELECT year, service, cause_key, est_late_trains,
+       est_late_trains / nullif(sum(est_late_trains) OVER (PARTITION BY year, service), 0)
+         AS cause_share
+FROM (SELECT year, service, cause_key, sum(est_late_trains) AS est_late_trains
+      FROM cause_facts GROUP BY year, service, cause_key)""")
+
+ROUTE_PAIR_PUNCTUALITY_SQL = star_sql(f"""
+SELECT service, route_pair, count(DISTINCT route_key) AS routes, {_SUMS_SQL},
+       {_RATE_SQL} AS punctuality_rate
+FROM facts f JOIN (SELECT route_key, route_pair FROM dim_route) USING (route_key)
+GROUP BY service, route_pair""")
+
+DISRUPTED_MONTHS_DETECT_SQL = star_sql(f"""
+, monthly AS (SELECT month_start, sum(trains_planned)::BIGINT AS planned
+              FROM facts WHERE service = 'National' GROUP BY month_start)
+SELECT month_start, planned,
+       planned / (SELECT planned FROM monthly
+                  WHERE month_start = DATE '{DISRUPTION_BASELINE_MONTH}') AS ratio
+FROM monthly
+WHERE planned < {DISRUPTION_RATIO} * (SELECT planned FROM monthly
+                                     WHERE month_start = DATE '{DISRUPTION_BASELINE_MONTH}')""")
+
+MONTHLY_TREND_DISRUPTION_SQL = star_sql(f"""
+SELECT d.month_start, d.is_disrupted, d.disruption, m.trains_ran, m.trains_late_arrival,
+       m.rate AS punctuality_rate,
+       CASE WHEN d.is_disrupted = 0 THEN m.rate END AS rate_excluding_disrupted
+FROM dim_date d LEFT JOIN (
+  SELECT month_start, {_SUMS_SQL}, {_RATE_SQL} AS rate
+  FROM facts WHERE service = 'National' GROUP BY month_start) m
+ON d.month_start = m.month_start""")
+
+HUB_PUNCTUALITY_SQL = star_sql(f"""
+SELECT year, service, touches_paris, {_SUMS_SQL}, {_RATE_SQL} AS punctuality_rate
+FROM facts GROUP BY year, service, touches_paris""")
+
+COUNTRY_PAIR_PUNCTUALITY_SQL = star_sql(f"""
+SELECT origin_country, destination_country, service, count(DISTINCT route_key) AS routes,
+       {_SUMS_SQL}, {_RATE_SQL} AS punctuality_rate
+FROM facts GROUP BY origin_country, destination_country, service""")
+
+_MONTHLY_CTE_SQL = f"""monthly AS (
+  SELECT month_start, service, {_SUMS_SQL}, {_RATE_SQL} AS punctuality_rate
+  FROM facts GROUP BY month_start, service)"""
+
+YEAR_OVER_YEAR_CHANGE_SQL = star_sql(f""", {_MONTHLY_CTE_SQL}
+SELECT m.month_start, m.service, m.punctuality_rate, p.punctuality_rate AS prior_rate,
+       m.punctuality_rate - p.punctuality_rate AS rate_change
+FROM monthly m LEFT JOIN monthly p
+  ON p.service = m.service AND p.month_start = m.month_start - INTERVAL 12 MONTH""")
+
+ROLLING_12M_PUNCTUALITY_SQL = star_sql(f""", {_MONTHLY_CTE_SQL}
+SELECT m.month_start, m.service, count(*)::INT AS months_present,
+       sum(w.trains_ran)::BIGINT AS trains_ran,
+       sum(w.trains_late_arrival)::BIGINT AS trains_late_arrival,
+       1 - CAST(sum(w.trains_late_arrival) AS DOUBLE) / nullif(sum(w.trains_ran), 0)
+         AS punctuality_rate
+FROM monthly m JOIN monthly w
+  ON w.service = m.service AND w.month_start <= m.month_start
+ AND w.month_start > m.month_start - INTERVAL 12 MONTH
+GROUP BY m.month_start, m.service""")
+
+MONTHLY_ROUTE_RANK_SQL = star_sql(f"""
+SELECT month_start, service, route_key, punctuality_rate,
+       rank() OVER (PARTITION BY month_start, service ORDER BY punctuality_rate DESC)::INT
+         AS rank_in_month
+FROM (SELECT month_start, service, route_key, {_RATE_SQL} AS punctuality_rate
+      FROM facts GROUP BY month_start, service, route_key)
+WHERE punctuality_rate IS NOT NULL""")
+
+WORST_ROUTES_PER_YEAR_SQL = star_sql(f"""
+SELECT * FROM (
+  SELECT year, service, route_key, route_label, trains_ran, trains_late_arrival,
+         punctuality_rate,
+         rank() OVER (PARTITION BY year, service ORDER BY punctuality_rate)::INT AS worst_rank
+  FROM (SELECT year, service, route_key, route_label, {_SUMS_SQL},
+               {_RATE_SQL} AS punctuality_rate
+        FROM facts GROUP BY year, service, route_key, route_label)
+  WHERE punctuality_rate IS NOT NULL)
+WHERE worst_rank <= 10""")
+
+DELAY_SEVERITY_MIX_SQL = star_sql("""
+SELECT year, service, late, late_15, late_30, late_60,
+       late_15 / nullif(late, 0)::DOUBLE AS share_15, late_30 / nullif(late, 0)::DOUBLE AS share_30,
+       late_60 / nullif(late, 0)::DOUBLE AS share_60
+FROM (SELECT year, service, sum(trains_late_arrival)::BIGINT AS late,
+             sum(trains_late_15)::BIGINT AS late_15, sum(trains_late_30)::BIGINT AS late_30,
+             sum(trains_late_60)::BIGINT AS late_60
+      FROM facts WHERE trains_late_arrival IS NOT NULL AND trains_late_15 IS NOT NULL
+        AND trains_late_30 IS NOT NULL AND trains_late_60 IS NOT NULL
+      GROUP BY year, service)""")
+
+CANCELLATION_RATE_BY_MONTH_SQL = star_sql("""
+SELECT month_start, service, planned, cancelled,
+       cancelled / nullif(planned, 0)::DOUBLE AS cancellation_rate
+FROM (SELECT month_start, service, sum(trains_planned)::BIGINT AS planned,
+             sum(trains_cancelled)::BIGINT AS cancelled
+      FROM facts WHERE trains_planned IS NOT NULL AND trains_cancelled IS NOT NULL
+      GROUP BY month_start, service)""")
+
+PUNCTUALITY_ROLLUP_SQL = star_sql(f"""
+SELECT service, year, origin_country, 3 AS level, {_SUMS_SQL}, {_RATE_SQL} AS punctuality_rate
+FROM facts GROUP BY service, year, origin_country
+UNION ALL
+SELECT service, year, NULL, 2, {_SUMS_SQL}, {_RATE_SQL} FROM facts GROUP BY service, year
+UNION ALL
+SELECT service, NULL, NULL, 1, {_SUMS_SQL}, {_RATE_SQL} FROM facts GROUP BY service""")
+
+CAUSE_PIVOT_BY_YEAR_SQL = star_sql("""
+SELECT year, service,
+  sum(CASE WHEN cause_key = 'external' THEN est_late_trains END) AS external,
+  sum(CASE WHEN cause_key = 'infrastructure' THEN est_late_trains END) AS infrastructure,
+  sum(CASE WHEN cause_key = 'traffic_management' THEN est_late_trains END) AS traffic_management,
+  sum(CASE WHEN cause_key = 'rolling_stock' THEN est_late_trains END) AS rolling_stock,
+  sum(CASE WHEN cause_key = 'station_management' THEN est_late_trains END) AS station_management,
+  sum(CASE WHEN cause_key = 'passenger_handling' THEN est_late_trains END) AS passenger_handling
+FROM cause_facts GROUP BY year, service""")
+
+SEASONAL_PUNCTUALITY_SQL = star_sql(f"""
+SELECT d.season, f.service, count(DISTINCT f.month_start) AS months,
+       sum(f.trains_ran)::BIGINT AS trains_ran,
+       sum(f.trains_late_arrival)::BIGINT AS trains_late_arrival,
+       1 - CAST(sum(f.trains_late_arrival) AS DOUBLE) / nullif(sum(f.trains_ran), 0)
+         AS punctuality_rate
+FROM facts f JOIN dim_date d ON d.month_start = f.month_start
+WHERE d.is_disrupted = 0
+GROUP BY d.season, f.service""")
+
+STATION_TRAFFIC_SQL = star_sql("""
+SELECT station, year, service,
+       coalesce(sum(CASE WHEN dep THEN trains_planned END), 0)::BIGINT AS planned_departing,
+       coalesce(sum(CASE WHEN NOT dep THEN trains_planned END), 0)::BIGINT AS planned_arriving
+FROM (SELECT origin_station AS station, year, service, trains_planned, true AS dep FROM facts
+      UNION ALL
+      SELECT destination_station, year, service, trains_planned, false FROM facts)
+GROUP BY station, year, service""")
+
+
+
+def _official_rate_gap_sql() -> str:
+    from railpunct.functions.parse import sql_double
+    from railpunct.operators.versions import latest_versions_sql
+
+    latest = latest_versions_sql(TGV_NATIONAL.table, TGV_NATIONAL.columns, TGV_NATIONAL.key)
+    return star_sql(f""", {_MONTHLY_CTE_SQL},
+official AS (SELECT strptime(date, '%Y-%m')::DATE AS month_start,
+                    {sql_double('regularite_composite')} AS official_pct FROM {latest})
+SELECT m.month_start, 100 * m.punctuality_rate AS computed_pct, o.official_pct,
+       100 * m.punctuality_rate - o.official_pct AS gap
+FROM monthly m JOIN official o ON o.month_start = m.month_start
+WHERE m.service = 'National'""")
+
+
+OFFICIAL_RATE_GAP_SQL = _official_rate_gap_sql()
