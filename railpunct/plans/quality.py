@@ -425,3 +425,179 @@ def approx_distinct_profile(spark: SparkSession, root: str) -> DataFrame:
         ])
         parts.append(_per_column_profile(feed.table, counts, cols, ("approx_distinct",)))
     return reduce(DataFrame.unionByName, parts)
+
+
+# DuckDB references of the checks and profiles. ``raw_<table>`` are the raw rows.
+def _raw_ctes_sql() -> str:
+    return ",\n".join(
+        f"raw_{f.table} AS (SELECT DISTINCT {', '.join(f.columns)} FROM {f.table})" for f in FEEDS
+    )
+
+
+def _n(x: str) -> str:
+    from railpunct.functions.parse import sql_double
+    return sql_double(x)
+
+
+def _out_of_range_sql(columns: tuple[str, ...]) -> str:
+    return " OR ".join(f"NOT ({_n(c)} BETWEEN 0 AND 100)" for c in columns)
+
+
+def _share_sum_sql() -> str:
+    return " + ".join(_n(c) for c in TGV_CAUSE_COLUMNS)
+
+
+def _row_check_sql() -> dict[int, str]:
+    counts = " OR ".join(f"{_n(c)} < 0" for c in TGV_COUNT_COLUMNS)
+    share = _share_sum_sql()
+    checks = {
+        3: f"{_n('nb_annulation')} > {_n('nb_train_prevu')}",
+        4: f"{_n('nb_train_prevu')} = 0",
+        5: counts,
+        6: f"{_n('nb_train_retard_sup_60')} > {_n('nb_train_retard_sup_30')} "
+           f"OR {_n('nb_train_retard_sup_30')} > {_n('nb_train_retard_sup_15')}",
+        7: f"{_n('retard_moyen_arrivee')} < 0 OR {_n('retard_moyen_depart')} < 0",
+        8: f"{_n('retard_moyen_tous_trains_arrivee')} < 0",
+        9: "retard_moyen_trains_retard_sup15 = retard_moyen_tous_trains_arrivee",
+        10: f"({share}) < {EMPTY_SHARE_SUM} AND {_n('nb_train_retard_arrivee')} > 0",
+        11: f"abs(({share}) - 100) >= {SHARE_SUM_TOLERANCE} AND ({share}) >= {EMPTY_SHARE_SUM}",
+        14: "taux_de_regularite IS NULL",
+        15: f"{_n('nombre_de_trains_programmes')} - {_n('nombre_de_trains_annules')} "
+            f"<> {_n('nombre_de_trains_ayant_circule')}",
+        19: f"{_n('taux_de_ponctualite')} IS NULL OR isnan({_n('taux_de_ponctualite')})",
+        20: "regularite_composite IS NULL",
+        22: f"{_n('nombre_de_trains_ayant_circule')} = 0",
+        23: f"'{RETIRED_STATION}' IN (depart, arrivee)",
+    }
+    for number, feed in zip(range(24, 30), FEEDS):
+        checks[number] = _out_of_range_sql(feed.rate_columns)
+    return checks
+
+
+def _missing_months_sql(table: str, where: str = "true") -> str:
+    return f"""(SELECT strftime(m, '%Y-%m') AS month FROM (
+      SELECT unnest(generate_series(strptime(min(date), '%Y-%m'), strptime(max(date), '%Y-%m'),
+                                    INTERVAL 1 MONTH)) AS m FROM {table}) s
+    WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE ({where}) AND t.date = strftime(s.m, '%Y-%m')))"""
+
+
+def _quality_report_sql() -> str:
+    feeds = {c.number: c.feed.table for c in ROW_CHECKS}
+    titles = {c.number: c.title for c in ROW_CHECKS}
+    for k, (feed, title) in GROUP_CHECKS.items():
+        feeds[k], titles[k] = feed.table, title
+    counts = [
+        f"SELECT {k} AS check_no, count(*) AS affected, NULL AS examples "
+        f"FROM raw_{feeds[k]} WHERE {pred}"
+        for k, pred in _row_check_sql().items()
+    ]
+    counts += [
+        "SELECT 1, count(*), NULL FROM (SELECT 1 FROM raw_tgv_route_monthly "
+        "GROUP BY date, service, gare_depart, gare_arrivee HAVING count(*) > 1)",
+        "SELECT 12, count(*), NULL FROM raw_tgv_route_monthly i JOIN raw_tgv_route_monthly d "
+        "ON i.date = d.date AND i.gare_depart = d.gare_depart AND i.gare_arrivee = d.gare_arrivee "
+        "WHERE i.service = 'International' AND d.service = 'National'",
+        "SELECT 13, count(*), NULL FROM (SELECT 1 FROM raw_tgv_route_monthly "
+        "GROUP BY gare_depart, gare_arrivee, service "
+        "HAVING count(*) < (SELECT count(DISTINCT date) FROM tgv_route_monthly))",
+        "SELECT 16, count(*), NULL FROM (SELECT 1 FROM raw_ter_region_monthly GROUP BY region "
+        "HAVING count(*) < (SELECT count(DISTINCT date) FROM ter_region_monthly))",
+        "SELECT 21, count(*), NULL FROM (SELECT 1 FROM raw_intercites_route_monthly "
+        "GROUP BY date, depart, arrivee HAVING count(*) > 1)",
+    ]
+    for k, table, where in ((2, "tgv_route_monthly", "true"),
+                            (17, "transilien_line_monthly", "true"),
+                            (18, "transilien_line_monthly", f"t.ligne = '{WATCHED_LINE}'")):
+        counts.append(
+            f"SELECT {k}, count(*), CASE WHEN count(*) > 0 THEN string_agg(month, ', ' ORDER BY month) "
+            f"END FROM {_missing_months_sql(table, where)}"
+        )
+    title_rows = ", ".join(
+        f"({k}, '{feeds[k]}', '{titles[k]}')" for k in sorted(titles)
+    )
+    return f"""WITH {_raw_ctes_sql()},
+counts AS ({' UNION ALL '.join(counts)}),
+titles(check_no, table_name, title) AS (VALUES {title_rows})
+SELECT t.check_no::INT AS check_no, t.table_name, t.title, c.affected::BIGINT AS affected,
+       c.examples::VARCHAR AS examples
+FROM titles t LEFT JOIN counts c ON c.check_no = t.check_no"""
+
+
+QUALITY_REPORT_SQL = _quality_report_sql()
+
+TABLE_PROFILE_SQL = f"WITH {_raw_ctes_sql()}\n" + " UNION ALL ".join(
+    f"SELECT '{f.table}' AS table_name, count(*) AS row_count, min(date) AS first_month, "
+    f"max(date) AS last_month, count(DISTINCT date) AS distinct_months FROM raw_{f.table}"
+    for f in FEEDS
+)
+
+MISSING_MONTHS_SQL = " UNION ALL ".join([
+    f"SELECT 'tgv_all' AS series, month FROM {_missing_months_sql('tgv_route_monthly')}",
+    f"SELECT 'transilien_all', month FROM {_missing_months_sql('transilien_line_monthly')}",
+    f"SELECT 'transilien_{WATCHED_LINE}', month FROM "
+    f"{_missing_months_sql('transilien_line_monthly', f't.ligne = {chr(39)}{WATCHED_LINE}{chr(39)}')}",
+])
+
+DUPLICATE_ROUTE_KEYS_SQL = f"""WITH {_raw_ctes_sql()}
+SELECT date, service, gare_depart, gare_arrivee, count(*) AS versions
+FROM raw_tgv_route_monthly GROUP BY date, service, gare_depart, gare_arrivee HAVING count(*) > 1"""
+
+DOMESTIC_INTERNATIONAL_TWINS_SQL = f"""WITH {_raw_ctes_sql()}
+SELECT i.date, i.gare_depart, i.gare_arrivee, i.nb_train_prevu AS international_planned,
+       d.nb_train_prevu AS national_planned
+FROM raw_tgv_route_monthly i JOIN raw_tgv_route_monthly d
+  ON i.date = d.date AND i.gare_depart = d.gare_depart AND i.gare_arrivee = d.gare_arrivee
+WHERE i.service = 'International' AND d.service = 'National'"""
+
+INCOMPLETE_HISTORY_SQL = f"""WITH {_raw_ctes_sql()}
+SELECT 'tgv' AS feed, [gare_depart, gare_arrivee, service] AS series, count(*) AS row_count,
+       (SELECT count(DISTINCT date) FROM tgv_route_monthly) AS table_months
+FROM raw_tgv_route_monthly GROUP BY gare_depart, gare_arrivee, service
+HAVING count(*) < (SELECT count(DISTINCT date) FROM tgv_route_monthly)
+UNION ALL
+SELECT 'ter', [region], count(*), (SELECT count(DISTINCT date) FROM ter_region_monthly)
+FROM raw_ter_region_monthly GROUP BY region
+HAVING count(*) < (SELECT count(DISTINCT date) FROM ter_region_monthly)"""
+
+TER_CIRCULATION_MISMATCH_SQL = f"""WITH {_raw_ctes_sql()}
+SELECT date, region, p AS planned, c AS cancelled, r AS circulated, p - c - r AS gap
+FROM (SELECT date, region, {_n('nombre_de_trains_programmes')} AS p,
+             {_n('nombre_de_trains_annules')} AS c, {_n('nombre_de_trains_ayant_circule')} AS r
+      FROM raw_ter_region_monthly)
+WHERE p - c <> r"""
+
+RATE_OUT_OF_RANGE_SQL = f"WITH {_raw_ctes_sql()}\n" + " UNION ALL ".join(
+    f"SELECT '{f.table}' AS table_name, count(*) FILTER (WHERE {_out_of_range_sql(f.rate_columns)}) "
+    f"AS rows_out_of_range FROM raw_{f.table}"
+    for f in FEEDS
+)
+
+INTERCITES_DUPLICATE_PAIRS_SQL = f"""WITH {_raw_ctes_sql()}
+SELECT date, depart, arrivee, count(*) AS versions
+FROM raw_intercites_route_monthly GROUP BY date, depart, arrivee HAVING count(*) > 1"""
+
+RETIRED_STATION_ROWS_SQL = f"""WITH {_raw_ctes_sql()}
+SELECT depart, arrivee, count(*) AS row_count, min(date) AS first_month, max(date) AS last_month
+FROM raw_intercites_route_monthly WHERE '{RETIRED_STATION}' IN (depart, arrivee)
+GROUP BY depart, arrivee"""
+
+
+def _column_parse_profile_sql() -> str:
+    from railpunct.functions.parse import PLAIN_DECIMAL_SQL, sql_strip
+
+    parts = []
+    for f in FEEDS:
+        for c in f.columns:
+            blank = f"({c} IS NOT NULL AND {sql_strip(c)} = '')"
+            parts.append(
+                f"SELECT '{f.table}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+                f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+                f"count(*) FILTER (WHERE {blank}) AS blanks, "
+                f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT {blank} AND NOT "
+                f"regexp_full_match({c}, '{PLAIN_DECIMAL_SQL}')) AS not_numeric "
+                f"FROM raw_{f.table}"
+            )
+    return f"WITH {_raw_ctes_sql()}\n" + " UNION ALL ".join(parts)
+
+
+COLUMN_PARSE_PROFILE_SQL = _column_parse_profile_sql()
