@@ -25,6 +25,7 @@ from railpunct.operators.assertions import (
     violation_count,
 )
 from railpunct.plans.star import StarInputs
+from railpunct.session import materialize
 
 SERVICES = ("National", "International")
 STAGED_KEY = ("month_start", "service", "origin_station", "destination_station")
@@ -40,6 +41,9 @@ class Models:
 
     def __init__(self, spark: SparkSession, root: str):
         star = StarInputs(spark, root)
+        # Every model derives from the staged rows; write them once so the
+        # many assertion branches read a short lineage instead of re-staging.
+        star.staged = materialize(star.staged)
         self.tables = {
             "stage_route_months": star.staged,
             "route_spans": star.route_spans(),
@@ -244,3 +248,126 @@ def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
         .select(F.lit(f"{model}.{col}").alias("assertion"), "nulls")
         for model, col in NOT_NULL_COLUMNS
     ])
+
+
+# DuckDB references over the star schema's common table expressions.
+def _model_sql_name(model: str) -> str:
+    # Staging is the ``staged`` expression; everything else keeps its name.
+    return {"stage_route_months": "staged", "cause_shares_long": "causes_long"}.get(model, model)
+
+
+def _assertion_sql() -> list[tuple[str, str]]:
+    m = _model_sql_name
+    out = []
+    for model, cols in UNIQUE_COMBINATIONS:
+        out.append((_name("unique_combination", model, cols),
+                    f"SELECT count(*) FROM (SELECT 1 FROM {m(model)} GROUP BY {', '.join(cols)} "
+                    f"HAVING count(*) > 1)"))
+    for model, col in UNIQUE_COLUMNS:
+        out.append((_name("unique", model, col),
+                    f"SELECT count(*) FROM (SELECT 1 FROM {m(model)} WHERE {col} IS NOT NULL "
+                    f"GROUP BY {col} HAVING count(*) > 1)"))
+    for model, col in NOT_NULL_COLUMNS:
+        out.append((_name("not_null", model, col),
+                    f"SELECT count(*) FROM {m(model)} WHERE {col} IS NULL"))
+    for model in ("stage_route_months", "dim_route"):
+        out.append((_name("accepted_values", model, "service"),
+                    f"SELECT count(DISTINCT service) FROM {m(model)} WHERE service IS NOT NULL "
+                    f"AND service NOT IN ('National', 'International')"))
+    for model, col, lo, hi in RANGES:
+        bad = " OR ".join(x for x in (
+            f"{col} < {lo}" if lo is not None else "", f"{col} > {hi}" if hi is not None else ""
+        ) if x)
+        out.append((_name("accepted_range", model, col),
+                    f"SELECT count(*) FROM {m(model)} WHERE {bad}"))
+    for child, col, parent, field in RELATIONSHIPS:
+        out.append((_name("relationships", child, col),
+                    f"SELECT count(*) FROM {m(child)} c WHERE c.{col} IS NOT NULL AND NOT EXISTS "
+                    f"(SELECT 1 FROM {m(parent)} p WHERE p.{field} = c.{col})"))
+    out.append((_name("shares_sum", "fact_delay_cause", ("punctuality_key", "cause_share_pct")),
+                "SELECT count(*) FROM (SELECT punctuality_key FROM fact_delay_cause "
+                f"GROUP BY punctuality_key HAVING abs(sum(cause_share_pct) - 100) > "
+                f"{SHARE_SUM_TOLERANCE})"))
+    out.append((_name("late_within_ran", "stage_route_months",
+                      ("trains_late_arrival", "trains_ran")),
+                "SELECT count(*) FROM staged WHERE trains_late_arrival > coalesce(trains_ran, 0)"))
+    return out
+
+
+def _assertion_summary_sql() -> str:
+    from railpunct.plans.star import star_sql
+
+    rows = []
+    for name, count_sql in _assertion_sql():
+        if name.startswith("shares_sum:"):
+            status = (f"CASE WHEN v > {SHARE_SUM_FAIL_ABOVE} THEN 'fail' WHEN v > 0 THEN 'warn' "
+                      "ELSE 'pass' END")
+        else:
+            status = "CASE WHEN v > 0 THEN 'fail' ELSE 'pass' END"
+        rows.append(f"SELECT '{name}' AS assertion, v AS violations, {status} AS status "
+                    f"FROM ({count_sql}) t(v)")
+    return star_sql(" UNION ALL ".join(rows))
+
+
+ASSERTION_SUMMARY_SQL = _assertion_summary_sql()
+
+
+def _star(select: str) -> str:
+    from railpunct.plans.star import star_sql
+    return star_sql(select)
+
+
+CAUSE_SHARE_SUM_VIOLATIONS_SQL = _star(f"""
+SELECT punctuality_key, sum(cause_share_pct) AS share_sum FROM fact_delay_cause
+GROUP BY punctuality_key HAVING abs(sum(cause_share_pct) - 100) > {SHARE_SUM_TOLERANCE}""")
+
+LATE_EXCEEDS_RAN_SQL = _star("""
+SELECT month_start, service, origin_station, destination_station, trains_late_arrival, trains_ran
+FROM staged WHERE trains_late_arrival > coalesce(trains_ran, 0)""")
+
+ORPHAN_KEYS_SQL = _star(" UNION ALL ".join(
+    f"SELECT '{child}.{col}' AS relationship, count(*) AS orphans FROM {child} c "
+    f"WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{field} = c.{col})"
+    for child, col, parent, field in RELATIONSHIPS
+))
+
+KEY_UNIQUENESS_VIOLATIONS_SQL = _star("""
+SELECT 'staged' AS key_name,
+       [strftime(month_start, '%Y-%m-%d'), service, origin_station, destination_station] AS key_parts,
+       count(*) AS occurrences
+FROM staged GROUP BY month_start, service, origin_station, destination_station HAVING count(*) > 1
+UNION ALL
+SELECT 'route', [route_key], count(*) FROM route_spans WHERE route_key IS NOT NULL
+GROUP BY route_key HAVING count(*) > 1
+UNION ALL
+SELECT 'punctuality', [punctuality_key], count(*) FROM fact_punctuality
+WHERE punctuality_key IS NOT NULL GROUP BY punctuality_key HAVING count(*) > 1
+UNION ALL
+SELECT 'cause_fact', [punctuality_key, cause_key], count(*) FROM fact_delay_cause
+GROUP BY punctuality_key, cause_key HAVING count(*) > 1""")
+
+
+def _range_violations_sql() -> str:
+    parts = []
+    for model, col, lo, hi in RANGES:
+        bad = " OR ".join(x for x in (
+            f"{col} < {lo}" if lo is not None else "", f"{col} > {hi}" if hi is not None else ""
+        ) if x)
+        parts.append(f"SELECT '{model}.{col}' AS assertion, count(*) AS violations "
+                     f"FROM {_model_sql_name(model)} WHERE {bad}")
+    return _star(" UNION ALL ".join(parts))
+
+
+RANGE_VIOLATIONS_SQL = _range_violations_sql()
+
+SERVICE_VALUE_VIOLATIONS_SQL = _star(" UNION ALL ".join(
+    f"SELECT '{model}' AS model, service, count(*) AS row_count FROM {_model_sql_name(model)} "
+    f"WHERE service IS NOT NULL AND service NOT IN ('National', 'International') GROUP BY service"
+    for model in ("stage_route_months", "dim_route")
+))
+
+NOT_NULL_VIOLATIONS_SQL = _star(" UNION ALL ".join(
+    f"SELECT '{model}.{col}' AS assertion, count(*) FILTER (WHERE {col} IS NULL) AS nulls "
+    f"FROM {_model_sql_name(model)}"
+    for model, col in NOT_NULL_COLUMNS
+))
