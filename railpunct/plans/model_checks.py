@@ -58,6 +58,13 @@ class Models:
             "disrupted_months": star.disrupted_months,
         }
 
+    @classmethod
+    def from_frames(cls, tables: dict[str, DataFrame]) -> "Models":
+        """Models given as DataFrames, for instance a build read back from its files."""
+        models = cls.__new__(cls)
+        models.tables = dict(tables)
+        return models
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 

@@ -133,8 +133,16 @@ WATCHED_LINE = "U"
 class RawTables:
     """Raw rows of the six feed tables under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.feeds = {f.table: read_feed(spark, root, f) for f in FEEDS}
+    def __init__(self, spark: SparkSession | None, root: str | None):
+        if spark is not None:
+            self.feeds = {f.table: read_feed(spark, root, f) for f in FEEDS}
+
+    @classmethod
+    def from_frames(cls, feeds: dict[str, DataFrame]) -> "RawTables":
+        """Feed-shaped DataFrames by table name (``snapshot_file`` plus the feed columns)."""
+        raw = cls(None, None)
+        raw.feeds = dict(feeds)
+        return raw
 
     def feed(self, feed: Feed) -> DataFrame:
         return self.feeds[feed.table]
@@ -257,14 +265,19 @@ def quality_counts(raw: RawTables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """One row per check: number, table, title, affected count and, for gap checks, the months."""
-    counts = quality_counts(RawTables(spark, root))
+def quality_report_of(spark: SparkSession, raw: RawTables) -> DataFrame:
+    """One row per check over the given raw tables."""
+    counts = quality_counts(raw)
     return check_titles(spark).join(F.broadcast(counts), "check_no", "left").select(
         "check_no", "table_name", "title", "affected", "examples"
     )
 
 
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """One row per check: number, table, title, affected count and, for gap checks, the months."""
+    return quality_report_of(spark, RawTables(spark, root))
+
+
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, first and last month and distinct months of each raw feed table."""
     raw = RawTables(spark, root)
