@@ -384,36 +384,34 @@ def retired_station_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _per_column_profile(table: str, counts: DataFrame, columns: list[str],
-                        measures: tuple[str, ...]) -> DataFrame:
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 *[F.col(f"{m}__{c}").alias(m) for m in measures])
-        for c in columns
-    ])).alias("p")
-    return counts.select(F.lit(table).alias("table_name"), *(
-        [F.col("row_count")] if "row_count" in counts.columns else []), stacked).select(
-        "table_name", "p.column_name", *(["row_count"] if "row_count" in counts.columns else []),
-        *[f"p.{m}" for m in measures])
+def column_values(rows: DataFrame, table: str) -> DataFrame:
+    """Every (table, column, value) of a feed DataFrame's feed columns, one row per cell.
+
+    Stacking turns a profile of many columns into one aggregate grouped by
+    column, which keeps the generated code small however wide the feed is.
+    """
+    cols = feed_columns(rows)
+    return rows.select(
+        F.lit(table).alias("table_name"),
+        F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols
+        ])).alias("cell"),
+    ).select("table_name", "cell.column_name", "cell.value")
 
 
 def column_parse_profile(spark: SparkSession, root: str) -> DataFrame:
     """Nulls, blanks and non-numeric values of every raw feed column."""
     raw = RawTables(spark, root)
-    parts = []
-    for feed in FEEDS:
-        rows = raw.raw(feed)
-        cols = feed_columns(rows)
-        counts = rows.agg(
-            F.count(F.lit(1)).alias("row_count"),
-            *[F.count_if(F.col(c).isNull()).alias(f"nulls__{c}") for c in cols],
-            *[F.count_if(is_blank(c)).alias(f"blanks__{c}") for c in cols],
-            *[F.count_if(F.col(c).isNotNull() & ~is_blank(c) & ~is_plain_decimal(c))
-              .alias(f"not_numeric__{c}") for c in cols],
-        )
-        parts.append(_per_column_profile(feed.table, counts, cols,
-                                         ("nulls", "blanks", "not_numeric")))
-    return reduce(DataFrame.unionByName, parts)
+    cells = reduce(DataFrame.unionByName, [
+        column_values(raw.raw(feed), feed.table) for feed in FEEDS
+    ])
+    v = F.col("value")
+    return cells.groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(v.isNull()).alias("nulls"),
+        F.count_if(is_blank(v)).alias("blanks"),
+        F.count_if(v.isNotNull() & ~is_blank(v) & ~is_plain_decimal(v)).alias("not_numeric"),
+    )
 
 
 # Relative standard deviation of the distinct-count sketch: 1%, so a 5% error
@@ -426,18 +424,15 @@ def approx_distinct_profile(spark: SparkSession, root: str) -> DataFrame:
 
     Distinct values of a column are the same over all rows and over distinct
     rows, so the sketch reads the feed directly and skips the row dedup
-    shuffle. HyperLogLog sketches merge partially, so hot values cost nothing.
+    shuffle. One HyperLogLog sketch per column merges partially before the
+    shuffle, so hot values cost nothing.
     """
-    parts = []
-    for feed in FEEDS:
-        rows = read_feed(spark, root, feed)
-        cols = feed_columns(rows)
-        counts = rows.agg(*[
-            F.approx_count_distinct(c, DISTINCT_SKETCH_RSD).alias(f"approx_distinct__{c}")
-            for c in cols
-        ])
-        parts.append(_per_column_profile(feed.table, counts, cols, ("approx_distinct",)))
-    return reduce(DataFrame.unionByName, parts)
+    cells = reduce(DataFrame.unionByName, [
+        column_values(read_feed(spark, root, feed), feed.table) for feed in FEEDS
+    ])
+    return cells.groupBy("table_name", "column_name").agg(
+        F.approx_count_distinct("value", DISTINCT_SKETCH_RSD).alias("approx_distinct")
+    )
 
 
 # DuckDB references of the checks and profiles. ``raw_<table>`` are the raw rows.

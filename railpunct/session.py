@@ -30,14 +30,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and read it back with a short lineage.
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
-    Used where one expensive intermediate (the staged rows) feeds many
-    branches of one plan. A lost executor then recomputes from the written
-    files, not from the raw scans.
+    Used where one expensive intermediate (the staged rows, the parsed rows of
+    a load) feeds several branches or jobs. The rows are computed exactly
+    once, later stages read a short lineage of columnar files, and a lost
+    executor recomputes from those files rather than from the raw inputs.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_folder(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -43,5 +43,6 @@ def test_row_checks_share_one_scan_per_table(spark, smallest):
 
 def test_distinct_sketch_skips_the_row_dedup_shuffle(spark, smallest):
     plan = initial_plan(quality.approx_distinct_profile(spark, smallest))
-    assert "approx_count_distinct" in plan or "HyperLogLogPlusPlus" in plan
-    assert plan.count("Exchange hashpartitioning") == 0
+    assert "approx_count_distinct" in plan
+    # Only the per-column sketch merge shuffles; no distinct over whole rows.
+    assert plan.count("Exchange hashpartitioning") == 1
