@@ -26,28 +26,27 @@ def raw_rows(feed: DataFrame) -> DataFrame:
     return feed.select(*feed_columns(feed)).distinct()
 
 
-def row_versions(feed: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+def row_versions(feed: DataFrame) -> DataFrame:
     """Each distinct feed row once, with the first file (by name) that holds it.
 
-    When a series key is given the rows are hash-partitioned on it first. The
-    version aggregate groups by all feed columns, a superset of the key, so the
-    same partitioning also serves a later window or aggregate on the key: one
-    shuffle instead of two. A key holds at most one row per snapshot (plus
-    in-file repeats), so no key partition can grow hot.
+    The aggregate groups by every feed column, so identical copies (a row
+    repeated in every later export, or many times in one file) collapse in
+    the partial aggregate before the shuffle: however many copies a row has,
+    it moves as one row per task.
     """
     cols = feed_columns(feed)
-    source = feed.repartition(*key) if key else feed
-    return source.groupBy(*cols).agg(F.min(SNAPSHOT_FILE).alias(FIRST_FILE))
+    return feed.groupBy(*cols).agg(F.min(SNAPSHOT_FILE).alias(FIRST_FILE))
 
 
 def latest_versions(feed: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key, the version first seen in the latest file; the feed columns only.
 
     Two versions first seen in the same file tie; the one with the smaller row
-    fingerprint wins, so the choice is deterministic.
+    fingerprint wins, so the choice is deterministic. The window shuffles only
+    distinct versions, at most one per key and export, so no key can be hot.
     """
     cols = feed_columns(feed)
-    versions = row_versions(feed, key).withColumn("_row_hash", row_hash(cols))
+    versions = row_versions(feed).withColumn("_row_hash", row_hash(cols))
     order = Window.partitionBy(*key).orderBy(F.col(FIRST_FILE).desc(), F.col("_row_hash"))
     return (
         versions.withColumn("_rank", F.row_number().over(order))

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from railpunct.functions.parse import month_index, ratio
+from railpunct.functions.parse import month_index, month_start, ratio
 from railpunct.operators.joins import bounded_broadcast
 from railpunct.plans.staging import STAGED_CAUSE_COLUMNS
 from railpunct.plans.star import StarInputs
+from railpunct.sources.feeds import TGV_ROUTE, read_feed
 
 # Sketch accuracy of the quantiles: rank error about 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
@@ -119,7 +120,10 @@ def next_month_forecast(spark: SparkSession, root: str) -> DataFrame:
     facts = star.facts()
     disrupted = bounded_broadcast(star.disrupted_months.select("month_start"))
     calm = facts.join(disrupted, "month_start", "left_anti")
-    target = facts.select(F.add_months(F.max("month_start"), 1)).scalar()
+    # The latest staged month is the latest month of the feed: every key's
+    # month survives in its latest version. One column scan finds it.
+    feed = read_feed(spark, root, TGV_ROUTE)
+    target = feed.select(F.add_months(F.max(month_start("date")), 1)).scalar()
     return forecast_rates(calm, target)
 
 

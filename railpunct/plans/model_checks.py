@@ -171,9 +171,43 @@ def summarize(assertions: list[tuple[str, DataFrame, bool]]) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
+def _row_predicates(models: Models) -> dict[str, list[tuple[str, F.Column]]]:
+    """Assertions that flag single rows, by model: (name, predicate of a violating row)."""
+    out: dict[str, list[tuple[str, F.Column]]] = {}
+    for model, col in NOT_NULL_COLUMNS:
+        out.setdefault(model, []).append((_name("not_null", model, col), F.col(col).isNull()))
+    for model, col, lo, hi in RANGES:
+        bad = F.lit(False)
+        if lo is not None:
+            bad = bad | (F.col(col) < F.lit(lo))
+        if hi is not None:
+            bad = bad | (F.col(col) > F.lit(hi))
+        out.setdefault(model, []).append((_name("accepted_range", model, col), bad))
+    out.setdefault("stage_route_months", []).append((
+        _name("late_within_ran", "stage_route_months", ("trains_late_arrival", "trains_ran")),
+        F.col("trains_late_arrival") > F.coalesce(F.col("trains_ran"), F.lit(0))))
+    return out
+
+
+def fast_summary(models: Models) -> DataFrame:
+    """The same summary with every row-level assertion of a model in one shared scan."""
+    row_level = _row_predicates(models)
+    names = {name for preds in row_level.values() for name, _ in preds}
+    parts = []
+    for model, preds in row_level.items():
+        counts = models[model].agg(*[F.count_if(p).alias(f"a{i}") for i, (_, p) in enumerate(preds)])
+        parts.append(counts.select(F.explode(F.array(*[
+            F.struct(F.lit(name).alias("assertion"), F.col(f"a{i}").alias("violations"))
+            for i, (name, _) in enumerate(preds)
+        ])).alias("a")).select("a.assertion", "a.violations")
+                     .withColumn("status", grade(F.col("violations"))))
+    rest = [a for a in assertion_violations(models) if a[0] not in names]
+    return reduce(DataFrame.unionByName, [*parts, summarize(rest)])
+
+
 def assertion_summary(spark: SparkSession, root: str) -> DataFrame:
     """The forty assertions with their violation counts and pass, warn or fail."""
-    return summarize(assertion_violations(Models(spark, root)))
+    return fast_summary(Models(spark, root))
 
 
 def cause_share_sum_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -16,21 +16,23 @@ def initial_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_staging_shuffles_once_and_runs_no_python(spark, smallest):
+def test_staging_dedups_before_the_key_shuffle_and_runs_no_python(spark, smallest):
     plan = initial_plan(stage_route_months(spark, smallest))
-    assert plan.count("Exchange hashpartitioning") == 1
+    # Partial dedup, shuffle by row, then distinct versions shuffle by key.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "partial_min" in plan
     assert "Python" not in plan
 
 
 def test_facts_meet_lookups_by_broadcast_and_never_shuffle_for_routes(spark, smallest):
     plan = initial_plan(StarInputs(spark, smallest).facts())
     assert "BroadcastHashJoin" in plan
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange hashpartitioning") == 2
 
 
 def test_monthly_rate_is_one_staging_shuffle_and_one_partial_aggregate(spark, smallest):
     plan = initial_plan(metrics.punctuality_by_month_service(spark, smallest))
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning") == 3
     assert "partial_sum" in plan
 
 
