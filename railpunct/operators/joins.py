@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # Largest lookup that is shipped whole to every task.
 LOOKUP_BROADCAST_MAX_ROWS = 100_000
 
+# Verdicts of earlier checks, by session and by the plan's semantic hash: a
+# lookup read the same way twice in one session is counted once.
+_CHECKED: dict[tuple[int, int, int], bool] = {}
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
@@ -15,6 +19,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS)
     The check reads at most ``max_rows + 1`` rows. A larger side is returned
     unmarked, so the join falls back to a shuffle join chosen by the optimizer.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    small = _CHECKED.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _CHECKED[key] = small
+    return F.broadcast(df) if small else df
