@@ -167,6 +167,17 @@ def read_lookup(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(LOOKUP_SCHEMAS[name]).parquet(_table_path(root, name))
 
 
+def read_lookup_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a lookup kept as a comma-separated file with a header, with its declared schema."""
+    return (
+        spark.read.schema(LOOKUP_SCHEMAS[name])
+        .option("header", "true")
+        .option("mode", "FAILFAST")
+        .option("dateFormat", "yyyy-MM-dd")
+        .csv(path)
+    )
+
+
 def feed_columns(df: DataFrame) -> list[str]:
     """The feed columns of a feed DataFrame: every column but ``snapshot_file``."""
     return [c for c in df.columns if c != SNAPSHOT_FILE]
