@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpunct.functions.keys import row_hash
+from railpunct.operators.joins import bounded_broadcast
 from railpunct.sources.feeds import SNAPSHOT_FILE, feed_columns
 
 FIRST_FILE = "first_file"
@@ -26,16 +27,38 @@ def raw_rows(feed: DataFrame) -> DataFrame:
     return feed.select(*feed_columns(feed)).distinct()
 
 
+# Most snapshot files a feed is expected to hold; a longer file list is joined
+# without broadcast.
+MAX_FILES_BROADCAST = 100_000
+
+
+def file_ranks(feed: DataFrame) -> DataFrame:
+    """Each snapshot file of a feed with its position in name order, from 1.
+
+    The window runs over the distinct file names only: one row per export.
+    """
+    files = feed.select(SNAPSHOT_FILE).distinct()
+    return files.select(
+        SNAPSHOT_FILE, F.row_number().over(Window.orderBy(SNAPSHOT_FILE)).alias("file_rank")
+    )
+
+
 def row_versions(feed: DataFrame) -> DataFrame:
     """Each distinct feed row once, with the first file (by name) that holds it.
 
     The aggregate groups by every feed column, so identical copies (a row
     repeated in every later export, or many times in one file) collapse in
     the partial aggregate before the shuffle: however many copies a row has,
-    it moves as one row per task.
+    it moves as one row per task. Files enter the aggregate as their integer
+    rank, which keeps it a hash aggregate (a string minimum would force a
+    sort-based one).
     """
     cols = feed_columns(feed)
-    return feed.groupBy(*cols).agg(F.min(SNAPSHOT_FILE).alias(FIRST_FILE))
+    ranks = bounded_broadcast(file_ranks(feed), MAX_FILES_BROADCAST)
+    firsts = feed.join(ranks, SNAPSHOT_FILE, "inner").groupBy(*cols).agg(
+        F.min("file_rank").alias("file_rank"))
+    names = ranks.select("file_rank", F.col(SNAPSHOT_FILE).alias(FIRST_FILE))
+    return firsts.join(names, "file_rank", "inner").drop("file_rank")
 
 
 def latest_versions(feed: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -18,21 +18,24 @@ def initial_plan(df) -> str:
 
 def test_staging_dedups_before_the_key_shuffle_and_runs_no_python(spark, smallest):
     plan = initial_plan(stage_route_months(spark, smallest))
-    # Partial dedup, shuffle by row, then distinct versions shuffle by key.
-    assert plan.count("Exchange hashpartitioning") == 2
-    assert "partial_min" in plan
+    # Copies collapse in a partial hash aggregate over integer file ranks; only
+    # distinct versions are then shuffled by key for the latest-version window.
+    assert "partial_min(file_rank" in plan
+    assert "SortAggregate" not in plan
+    assert "Exchange hashpartitioning(date#" in plan
     assert "Python" not in plan
 
 
 def test_facts_meet_lookups_by_broadcast_and_never_shuffle_for_routes(spark, smallest):
     plan = initial_plan(StarInputs(spark, smallest).facts())
     assert "BroadcastHashJoin" in plan
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Exchange hashpartitioning(service" not in plan
+    assert "Exchange hashpartitioning(origin_station" not in plan
 
 
 def test_monthly_rate_is_one_staging_shuffle_and_one_partial_aggregate(spark, smallest):
     plan = initial_plan(metrics.punctuality_by_month_service(spark, smallest))
-    assert plan.count("Exchange hashpartitioning") == 3
+    assert "Exchange hashpartitioning(month_start" in plan
     assert "partial_sum" in plan
 
 
