@@ -268,6 +268,7 @@ def quality_counts(raw: RawTables) -> DataFrame:
 def quality_report_of(spark: SparkSession, raw: RawTables) -> DataFrame:
     """One row per check over the given raw tables."""
     counts = quality_counts(raw)
+    # ``counts`` has exactly one row per check (29).
     return check_titles(spark).join(F.broadcast(counts), "check_no", "left").select(
         "check_no", "table_name", "title", "affected", "examples"
     )

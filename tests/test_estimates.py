@@ -100,3 +100,28 @@ def test_merged_regions_add_up(spark):
     chains = {(r.region, r.current) for r in resolve_chains(regional.region_successors(latest)).collect()}
     assert chains == {("Nord", "Hauts"), ("Picardie", "Hauts")}
     assert callable(region_rename_resolution)
+
+
+def test_implied_denominator_matches_a_brute_force_search(spark, smallest):
+    """On real staged rows: the UDF's denominator is the smallest count that explains all shares."""
+    from railpunct.plans.staging import STAGED_CAUSE_COLUMNS
+
+    staged = StarInputs(spark, smallest).staged.where("cause_external_pct IS NOT NULL")
+    cols = list(STAGED_CAUSE_COLUMNS)
+    rows = staged.select(*cols, implied_denominator_udf()(*[F.col(c) for c in cols]).alias("d")) \
+        .collect()
+    assert rows
+
+    def brute(shares, limit=400):
+        for d in range(1, limit + 1):
+            if all(abs(s * d / 100 - round(s * d / 100)) < 1e-6 * max(1, d) for s in shares):
+                return d
+        return None
+
+    for r in rows:
+        shares = [r[c] for c in cols]
+        if any(s is None or s != s or s < 0 for s in shares):
+            continue
+        expected = brute(shares)
+        if expected is not None:
+            assert r.d == expected, (shares, r.d, expected)
