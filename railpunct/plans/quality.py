@@ -610,3 +610,19 @@ def _column_parse_profile_sql() -> str:
 
 
 COLUMN_PARSE_PROFILE_SQL = _column_parse_profile_sql()
+
+
+def publish_quality_report(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Profile the six raw tables, run the checks, and write both as tables.
+
+    ``folder`` receives ``table_profile/`` and ``quality_report/`` (Parquet,
+    replaced on each run); by default a new folder under the session's
+    checkpoint folder. Returns the report as written.
+    """
+    from railpunct.session import scratch_folder
+
+    folder = folder or scratch_folder(spark, "quality")
+    raw = RawTables(spark, root)
+    table_profile(spark, root).write.mode("overwrite").parquet(f"{folder}/table_profile")
+    quality_report_of(spark, raw).write.mode("overwrite").parquet(f"{folder}/quality_report")
+    return spark.read.parquet(f"{folder}/quality_report")

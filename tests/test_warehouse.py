@@ -25,3 +25,13 @@ def test_failed_build_leaves_previous_marts_readable(spark, smallest, scratch, m
         warehouse.build_marts(spark, StarInputs(spark, smallest), wh)
     assert warehouse.current_build(spark, wh) == first
     assert warehouse.read_mart(spark, wh, "dim_delay_cause").count() == 6
+
+
+def test_quality_report_is_written_with_the_profile(spark, smallest, scratch):
+    from railpunct.plans import quality
+    from tests.reference import assert_same_rows, rows_of
+
+    folder = os.path.join(scratch, "quality")
+    written = quality.publish_quality_report(spark, smallest, folder)
+    assert_same_rows(rows_of(written), rows_of(quality.quality_report(spark, smallest)))
+    assert spark.read.parquet(os.path.join(folder, "table_profile")).count() == 6
