@@ -137,18 +137,25 @@ class RawTables:
         if spark is not None:
             self.feeds = {f.table: read_feed(spark, root, f) for f in FEEDS}
 
+    distinct = False
+
     @classmethod
-    def from_frames(cls, feeds: dict[str, DataFrame]) -> "RawTables":
-        """Feed-shaped DataFrames by table name (``snapshot_file`` plus the feed columns)."""
+    def from_frames(cls, feeds: dict[str, DataFrame], distinct: bool = False) -> "RawTables":
+        """Feed-shaped DataFrames by table name (``snapshot_file`` plus the feed columns).
+
+        ``distinct`` says the frames already hold each raw row once.
+        """
         raw = cls(None, None)
         raw.feeds = dict(feeds)
+        raw.distinct = distinct
         return raw
 
     def feed(self, feed: Feed) -> DataFrame:
         return self.feeds[feed.table]
 
     def raw(self, feed: Feed) -> DataFrame:
-        return raw_rows(self.feeds[feed.table])
+        frame = self.feeds[feed.table]
+        return frame.select(*feed_columns(frame)) if self.distinct else raw_rows(frame)
 
 
 def missing_months_of(table: DataFrame, series: DataFrame) -> DataFrame:
@@ -281,7 +288,11 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, first and last month and distinct months of each raw feed table."""
-    raw = RawTables(spark, root)
+    return profile_of(RawTables(spark, root))
+
+
+def profile_of(raw: RawTables) -> DataFrame:
+    """The table profile of the given raw tables."""
     parts = [
         raw.raw(feed).agg(
             F.lit(feed.table).alias("table_name"),
@@ -619,10 +630,15 @@ def publish_quality_report(spark: SparkSession, root: str, folder: str | None =
     replaced on each run); by default a new folder under the session's
     checkpoint folder. Returns the report as written.
     """
-    from railpunct.session import scratch_folder
+    from railpunct.session import materialize, scratch_folder
 
     folder = folder or scratch_folder(spark, "quality")
-    raw = RawTables(spark, root)
-    table_profile(spark, root).write.mode("overwrite").parquet(f"{folder}/table_profile")
+    # Both outputs read the raw rows; dedup each table once and write it, so
+    # the two jobs read short, already-distinct inputs.
+    raw = RawTables.from_frames(
+        {f.table: materialize(raw_rows(read_feed(spark, root, f))) for f in FEEDS},
+        distinct=True,
+    )
+    profile_of(raw).write.mode("overwrite").parquet(f"{folder}/table_profile")
     quality_report_of(spark, raw).write.mode("overwrite").parquet(f"{folder}/quality_report")
     return spark.read.parquet(f"{folder}/quality_report")
