@@ -319,6 +319,23 @@ def seasonal_punctuality(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def arrival_delay_by_station(spark: SparkSession, root: str) -> DataFrame:
+    """Average arrival delay at each destination station per year and service, weighted by trains.
+
+    Σ delay minutes over Σ trains, counting trains only on rows whose minutes
+    are known, for all trains and for late trains. Partial aggregation
+    absorbs hub stations that end many routes.
+    """
+    facts = StarInputs(spark, root).facts()
+    return facts.groupBy(F.col("destination_station").alias("station"),
+                         F.col("year").cast("int").alias("year"), "service").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        _weighted("delay_minutes_all_arrival", "trains_ran").alias("avg_delay_all_arrival"),
+        _weighted("delay_minutes_late_arrival", "trains_late_arrival")
+        .alias("avg_delay_late_arrival"),
+    )
+
+
 def station_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Planned trains departing from and arriving at each station, per year and service."""
     facts = StarInputs(spark, root).facts()
@@ -491,6 +508,14 @@ FROM facts f JOIN dim_date d ON d.month_start = f.month_start
 WHERE d.is_disrupted = 0
 GROUP BY d.season, f.service""")
 
+ARRIVAL_DELAY_BY_STATION_SQL = star_sql("""
+SELECT destination_station AS station, year, service, count(*) AS fact_rows,
+  sum(delay_minutes_all_arrival) / nullif(sum(CASE WHEN delay_minutes_all_arrival IS NOT NULL
+      THEN trains_ran END), 0) AS avg_delay_all_arrival,
+  sum(delay_minutes_late_arrival) / nullif(sum(CASE WHEN delay_minutes_late_arrival IS NOT NULL
+      THEN trains_late_arrival END), 0) AS avg_delay_late_arrival
+FROM facts GROUP BY destination_station, year, service""")
+
 STATION_TRAFFIC_SQL = star_sql("""
 SELECT station, year, service,
        coalesce(sum(CASE WHEN dep THEN trains_planned END), 0)::BIGINT AS planned_departing,
