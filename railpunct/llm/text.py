@@ -40,7 +40,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash base and of its inverse, modulo 2^64."""
     if len(_powers[0]) < n:
         for i, base in enumerate((_BASE, _INVERSE)):
             steps = np.full(max(n, CHUNK_BYTES), base, np.uint64)
@@ -78,7 +79,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, fold: np.ndarray = WORD_BY
     begins[edges] = solid[edges]
     ends[edges - 1] = solid[edges - 1]
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends)
-    power, inverse = _power_tables(len(data))
+    power, inverse = power_tables(len(data))
     terms = x * power
     sums = np.cumsum(terms, dtype=np.uint64)
     hashes = (sums[ends] - sums[begins] + terms[begins]) * inverse[begins]
