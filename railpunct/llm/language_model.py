@@ -2,7 +2,7 @@
 
 A text is its words and an end sign. The letters of a word are predicted from a
 trie of byte contexts: first from all letters of the word so far, then from the
-last two, the last one and none. Where a context has never been followed by the
+last two (told apart where they begin the word), the last one and none. Where a context has never been followed by the
 letter, the model escapes to the next shorter one, which leaves out all letters
 that the longer one would have predicted (symbol exclusion). The chance of an
 escape grows with the number of different letters seen so far.
@@ -10,7 +10,7 @@ escape grows with the number of different letters seen so far.
 The trie is built from the distinct words of the training texts. Contexts of
 three letters and more only meet within words that begin alike, so words are
 dealt out by their beginnings and each task holds its branch of the trie alone.
-Shorter contexts number 65,793 at most and are shared with all tasks.
+Shorter contexts number 131,329 at most and are shared with all tasks.
 """
 
 from __future__ import annotations
@@ -68,7 +68,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _symbols(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(word, place in it, symbol, last two bytes before it) for every symbol of words that each end in a space."""
+    """(word, place in it, symbol, short context) for every symbol of words that each end in a space.
+
+    The short context is the last two bytes, with a mark where they begin the word.
+    """
     spelled = [w if w == END else w + b" " for w in words]
     x = np.frombuffer(b"".join(spelled), np.uint8).astype(np.int64)
     size = np.array([len(w) for w in spelled])
@@ -77,7 +80,7 @@ def _symbols(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     place = np.arange(len(x)) - starts[word]
     last = np.where(place > 0, np.roll(x, 1), 32)
     before = np.where(place > 1, np.roll(x, 2), 32)
-    return word, place, x, before << 8 | last
+    return word, place, x, before << 8 | last | (place == 2) << 17
 
 
 def _short_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +134,7 @@ class ShortContexts:
 
     def __init__(self, keys: np.ndarray, n: np.ndarray):
         context, symbol = keys >> 8, keys & 255
-        inner = context < 1 << 16
+        inner = context != 1 << 16
         self.two = Order(context[inner], symbol[inner], n[inner])
         self.one = Order(_last_byte(context), symbol, n)
         self.none = Order(np.zeros_like(symbol), symbol, n)
