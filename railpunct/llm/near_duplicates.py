@@ -8,8 +8,9 @@ and pairs that may qualify are confirmed on full sets.
 Copies and passages shared by many documents do not multiply into pairs:
 
 1. documents with equal sets are one document from here on;
-2. every list first links its members with two hubs only, its smallest and its
-   largest document, which joins groups of near copies in linear work;
+2. each document is first compared only with its closest hubs, a hub being the
+   smallest or largest document of a list, which joins groups of near copies in
+   linear work;
 3. pairs inside one component need no further look. Lists that still span a
    few components are searched in full;
 4. lists that span many are common passages. Documents whose sketch consists
@@ -34,6 +35,8 @@ from railpunct.session import materialize
 
 WIDTH = 5
 SKETCH_SIZE = 32
+HUBS = 2
+"""Documents that each one is compared with at first; later steps find the links that are left."""
 COMMON_LIST = 16
 """Components in one inverted list from which its value counts as a common passage."""
 ESTIMATE_SLACK = 0.25
@@ -153,8 +156,11 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     postings = first.select("doc_id", F.explode("sketch").alias("value"))
     hubs = postings.groupBy("value").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high")
     lists = materialize(postings.join(hubs, "value"))
+    closest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("shared"), "hub"))
     hub_pairs = (
         lists.select("doc_id", F.explode(F.array("low", "high")).alias("hub")).where("doc_id <> hub")
+        .groupBy("doc_id", "hub").agg(F.count("*").alias("shared"))
+        .withColumn("place", closest).where(f"place <= {HUBS}")
         .select(*_pair("doc_id", "hub")).distinct()
     )
     links = _linked(hub_pairs, first, documents, percent)
