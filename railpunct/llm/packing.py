@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railpunct.llm.token_ids import text_encoder, tokenizer_file
+from railpunct.llm.token_ids import encoded_rows, text_encoder, tokenizer_file
 from railpunct.session import materialize
 
 CAPACITY = 2048
@@ -85,8 +85,8 @@ def _pieces(path: str, capacity: int, end_id: int):
         encode, end = text_encoder(path, drops_space=False), end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encode([text.as_py()])[0] + end
+            for doc_id, ids in encoded_rows(batch, encode):
+                ids += end
                 n = len(ids) // 4
                 start, stop = 0, n % capacity or capacity
                 for piece in range(-(-n // capacity)):

@@ -26,20 +26,30 @@ def encode(values: np.ndarray) -> bytes:
     n = len(values)
     escaped = values >= _LIMIT
     escapes = values[escaped]
-    at = np.arange(n)
-    left = np.minimum(BLOCK - at % BLOCK, n - at)  # to the end of the block
-    selector = np.zeros(n, np.int64)
-    for s in range(1, ESCAPE):
-        wide = np.where(values >= np.uint64(1 << int(WIDTHS[s])), at, n)
-        run = np.minimum.accumulate(wide[::-1])[::-1] - at
-        selector[run >= np.minimum(COUNTS[s], left)] = s
     if len(escapes):
-        selector[escaped] = ESCAPE
         values = values.copy()
         values[escaped] = np.arange(len(escapes))
-    step = np.minimum(COUNTS[selector], left)
+    # One row a block, with room after it for windows that reach over its end.
+    rows, room = -(-n // BLOCK), BLOCK + COUNTS.max()
+    padded = np.zeros((rows, room), np.uint64)
+    padded[:, :BLOCK] = np.pad(values, (0, rows * BLOCK - n)).reshape(rows, BLOCK)
+    widths = np.zeros((rows, room), np.uint8)
+    bits = np.frexp(values.astype(np.float64))[1].astype(np.uint8)
+    bits[escaped] = 255
+    widths[:, :BLOCK] = np.pad(bits, (0, rows * BLOCK - n)).reshape(rows, BLOCK)
+    selector = np.zeros((rows, BLOCK), np.uint8)
+    for s in range(1, ESCAPE):
+        fits, span = widths[:, : BLOCK + COUNTS[s] - 1] <= WIDTHS[s], 1
+        while span < COUNTS[s]:
+            step = min(span, COUNTS[s] - span)
+            fits, span = fits[:, :-step] & fits[:, step:], span + step
+        np.maximum(selector, fits * np.uint8(s), out=selector)
+    selector = selector.ravel()[:n]
+    selector[escaped] = ESCAPE
+    step = COUNTS[selector]
     starts = np.zeros(n, bool)
-    here, ends = np.arange(0, n, BLOCK), np.minimum(np.arange(0, n, BLOCK) + BLOCK, n)
+    here = np.arange(0, n, BLOCK)
+    ends = np.minimum(here + BLOCK, n)
     while len(here):
         starts[here] = True
         here = here + step[here]
@@ -48,13 +58,14 @@ def encode(values: np.ndarray) -> bytes:
     starts = np.flatnonzero(starts)
     chosen = selector[starts]
     words = chosen.astype(np.uint64) << np.uint64(60)
-    padded = np.concatenate([values, np.zeros(BLOCK, np.uint64)])
-    for s in np.unique(chosen):
+    flat, place = padded.ravel(), starts // BLOCK * room + starts % BLOCK
+    for s in np.flatnonzero(np.bincount(chosen, minlength=16)):
         if WIDTHS[s]:
             mine = np.flatnonzero(chosen == s)
-            first, count = starts[mine], step[starts[mine]]
+            packed, first = words[mine], place[mine]
             for k in range(COUNTS[s]):
-                words[mine] |= np.where(k < count, padded[first + k], np.uint64(0)) << np.uint64(k * WIDTHS[s])
+                packed |= flat[first + k] << np.uint64(k * WIDTHS[s])
+            words[mine] = packed
     blocks = np.searchsorted(starts, np.arange(0, n, BLOCK))
     head = np.array([n, len(blocks), len(words), len(escapes)], "<u4")
     return b"".join([head.tobytes(), blocks.astype("<u4").tobytes(), words.astype("<u8").tobytes(), escapes.astype("<u8").tobytes()])

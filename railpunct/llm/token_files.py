@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railpunct.llm import simple8b
-from railpunct.llm.token_ids import text_encoder, tokenizer_file
+from railpunct.llm.token_ids import encoded_rows, text_encoder, tokenizer_file
 from railpunct.session import scratch_folder
 
 END_ID = 2
@@ -39,8 +39,8 @@ def _packed_runs(path: str, end_id: int):
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], list(row))
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                texts.append(encode([text.as_py()])[0] + end)
+            for doc_id, ids in encoded_rows(batch, encode):
+                texts.append(ids + end)
                 doc_ids.append(doc_id)
                 size += len(texts[-1]) // 4
                 if size >= RUN_IDS:

@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from struct import pack
 
-import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 600_000
 """Words an executor process remembers before it starts afresh."""
 LONGEST_CACHED = 64
+TEXTS_AT_ONCE = 64
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[^{_SPACE}]+")
@@ -41,24 +43,26 @@ def text_encoder(path: str, drops_space: bool) -> Callable[[list[str | None]], l
     def encode(texts: list[str | None]) -> list[bytes]:
         if len(known) > CACHED_WORDS:
             known.clear()
-        out = []
-        for text in texts:
-            words = split(text or "")
-            new = list(set(words).difference(known))
-            long = []
-            if new:
-                for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    known[word] = np.array(found.ids, "<u4").tobytes()
-                    if len(word) > LONGEST_CACHED:
-                        long.append(word)
-            out.append(b"".join(map(known.__getitem__, words)))
-            for word in long:
+        split_texts = [split(text or "") for text in texts]
+        new = list(set().union(*split_texts).difference(known))
+        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else ()):
+            known[word] = pack(f"<{len(found)}I", *found.ids)
+        out = [b"".join(map(known.__getitem__, words)) for words in split_texts]
+        for word in new:
+            if len(word) > LONGEST_CACHED:
                 del known[word]
         return out
 
     return encode
 
 
+def encoded_rows(batch: pa.RecordBatch, encode: Callable[[list[str | None]], list[bytes]]) -> Iterator[tuple[int | None, bytes]]:
+    """(doc_id, ids) of the rows of a batch, encoded some rows at a time."""
+    for start in range(0, len(batch), TEXTS_AT_ONCE):
+        rows = batch.slice(start, TEXTS_AT_ONCE)
+        yield from zip(rows.column("doc_id").to_pylist(), encode(rows.column("text").to_pylist()))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
