@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Sentences of widely used licences and notices, as published.
+# Sentences of widely used licences and notices, as published, each up to its first full stop.
 SENTENCES = {
     1: "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
     2: "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
@@ -31,7 +31,7 @@ SENTENCES = {
     15: "This program is free software",
     16: "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     17: "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version",
-    18: "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    18: "This Source Code Form is subject to the terms of the Mozilla Public License, v",
     19: "This is free and unencumbered software released into the public domain",
     20: "Licensed under CC BY-NC 4.0",
     21: "Licensed under CC BY 4.0",

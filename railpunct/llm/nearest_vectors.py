@@ -98,7 +98,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, id_column: str, vector
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(4 * PIVOTS).select("vector").toPandas()["vector"]
     lengths = sample.map(len)
     width = int(lengths.mode()[0]) if len(sample) else 0
-    pivots = _spread(np.array(sample[lengths == width].tolist(), np.float64).reshape(-1, width))
+    sample = sample[lengths == width].tolist()
+    pivots = _spread(np.array(sample, np.float64).reshape(len(sample), width))
 
     def rank_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
