@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from railpunct.functions.parse import month_index, month_start, ratio
-from railpunct.operators.joins import bounded_broadcast
 from railpunct.plans.staging import STAGED_CAUSE_COLUMNS
 from railpunct.plans.star import StarInputs
 from railpunct.sources.feeds import TGV_ROUTE, read_feed
@@ -16,15 +16,11 @@ from railpunct.sources.feeds import TGV_ROUTE, read_feed
 # Sketch accuracy of the quantiles: rank error about 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
-# Largest cause-share denominator searched for.
-MAX_IMPLIED_DENOMINATOR = 100_000
-# A share matches a fraction when they differ by less than this (in percent points).
-SHARE_MATCH_TOLERANCE = 1e-6
+# A share stands for a whole number of trains when it misses one by less than this.
+WHOLE_TRAINS_TOLERANCE = 1e-6
 
 # Forecast weights halve every this many months of age.
 FORECAST_HALF_LIFE_MONTHS = 3.0
-# Months of history, before the forecast month, that feed the forecast.
-FORECAST_WINDOW_MONTHS = 24
 
 
 def approx_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -42,52 +38,25 @@ def approx_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
              F.col("_q")[2].alias("p99"))
 
 
-def implied_denominator_udf(max_denominator: int = MAX_IMPLIED_DENOMINATOR,
-                            tolerance: float = SHARE_MATCH_TOLERANCE):
-    """An Arrow-batched UDF: per row, the least common denominator of its shares.
+def implied_denominator(planned: Column, shares: list[Column]) -> Column:
+    """The smallest count, up to the planned trains, of which every share is a whole number of trains.
 
-    A share 100 k / d fixes the smallest possible d of its fraction; the least
-    common multiple over a row's shares is the smallest train count that
-    explains all of them, or null when some share fits no fraction. The UDF is
-    built inside this function so that it travels to the workers whole.
+    Null where no count fits or a share is missing or negative.
     """
-    from fractions import Fraction
-    from math import gcd
-
-    def smallest(share):
-        if share is None or share != share or share < 0:
-            return None
-        f = Fraction(share / 100.0).limit_denominator(max_denominator)
-        if abs(float(f) * 100.0 - share) > tolerance:
-            return None
-        return f.denominator
-
-    def per_row(values):
-        d = 1
-        for share in values:
-            den = smallest(share)
-            if den is None:
-                return None
-            d = d * den // gcd(d, den)
-            if d > max_denominator:
-                return None
-        return d
-
-    @F.pandas_udf(T.LongType())
-    def implied_denominator(*shares: pd.Series) -> pd.Series:
-        rows = pd.concat(shares, axis=1).astype(object).where(lambda x: x.notna(), None)
-        return pd.Series([per_row(r) for r in rows.itertuples(index=False)], dtype="Int64")
-
-    return implied_denominator
+    def whole(n: Column) -> Column:
+        trains = [share * n / 100 for share in shares]
+        return reduce(and_, [(t >= 0) & (F.abs(t - F.round(t)) < WHOLE_TRAINS_TOLERANCE) for t in trains])
+
+    counts = F.when(planned >= 1, F.sequence(F.lit(1).cast("long"), planned.cast("long")))
+    return F.get(F.filter(counts, whole), F.lit(0))
 
 
 def implied_cause_denominator(spark: SparkSession, root: str) -> DataFrame:
     """Per year and service, how often the shares' implied denominator equals late arrivals.
 
     The shares are percentages over an unpublished count of delayed trains.
-    Each share 100 k / d fixes the smallest possible d; the least common
-    multiple over the six shares is the smallest count consistent with all of
-    them. When it equals (or divides) the late arrivals, the shares are
+    The smallest count of which all six shares are whole numbers of trains is
+    the least that explains them. When it equals (or divides) the late arrivals, the shares are
     consistent with being computed over late arrivals.
     """
     staged = StarInputs(spark, root).staged
@@ -95,7 +64,7 @@ def implied_cause_denominator(spark: SparkSession, root: str) -> DataFrame:
         F.col("cause_external_pct").isNotNull() & F.col("trains_late_arrival").isNotNull()
     ).select(
         F.year("month_start").alias("year"), "service", "trains_late_arrival",
-        implied_denominator_udf()(*[F.col(c) for c in STAGED_CAUSE_COLUMNS]).alias("d"),
+        implied_denominator(F.col("trains_planned"), [F.col(c) for c in STAGED_CAUSE_COLUMNS]).alias("d"),
     )
     late, d = F.col("trains_late_arrival"), F.col("d")
     return with_shares.groupBy("year", "service").agg(
@@ -111,14 +80,14 @@ def next_month_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next month's on-time rate per service and route from its history.
 
     The forecast is an exponentially weighted ratio of sums over the route's
-    last months before the forecast month, disrupted months left out: recent
+    months before the forecast month, disrupted months left out: recent
     months weigh more, and months with more trains weigh more, as in every
     other rate of the model. It is one weighted aggregate, so it scales like
     any other group-by.
     """
     star = StarInputs(spark, root)
     facts = star.facts()
-    disrupted = bounded_broadcast(star.disrupted_months.select("month_start"))
+    disrupted = star.disrupted_months.select("month_start")
     calm = facts.join(disrupted, "month_start", "left_anti")
     # The latest staged month is the latest month of the feed: every key's
     # month survives in its latest version. One column scan finds it.
@@ -132,7 +101,7 @@ def forecast_rates(calm_facts: DataFrame, target_month) -> DataFrame:
     age = month_index(F.lit(target_month)) - month_index("month_start")
     weight = F.pow(F.lit(0.5), age / F.lit(FORECAST_HALF_LIFE_MONTHS))
     usable = calm_facts.where(
-        (age >= 1) & (age <= FORECAST_WINDOW_MONTHS)
+        (age >= 1)
         & F.col("trains_ran").isNotNull() & F.col("trains_late_arrival").isNotNull()
     )
     return usable.groupBy("service", "route_key").agg(

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railpunct.functions.parse import month_index, on_time_rate, ratio
-from railpunct.operators.joins import bounded_broadcast
 from railpunct.plans.star import StarInputs, season, star_sql
 from railpunct.sources.feeds import TGV_NATIONAL, read_feed
 
@@ -296,7 +295,7 @@ def cause_pivot_by_year(spark: SparkSession, root: str) -> DataFrame:
     star = StarInputs(spark, root)
     keys = [
         r.cause_key
-        for r in bounded_broadcast(star.delay_causes)
+        for r in star.delay_causes
         .select("cause_key", "sort_order").orderBy("sort_order", "cause_key").collect()
     ]
     return (
@@ -310,7 +309,7 @@ def cause_pivot_by_year(spark: SparkSession, root: str) -> DataFrame:
 def seasonal_punctuality(spark: SparkSession, root: str) -> DataFrame:
     """On-time rate per season and service, disrupted months left out."""
     star = StarInputs(spark, root)
-    disrupted = bounded_broadcast(star.disrupted_months.select("month_start"))
+    disrupted = star.disrupted_months.select("month_start")
     calm = star.facts().join(disrupted, "month_start", "left_anti")
     return (
         calm.groupBy(season(F.month("month_start")).alias("season"), "service")

@@ -132,59 +132,3 @@ def stage_tgv_routes(tgv_feed: DataFrame) -> DataFrame:
 def stage_route_months(spark: SparkSession, root: str) -> DataFrame:
     """Staged TGV route-months from the feed table under ``root``."""
     return stage_tgv_routes(read_feed(spark, root, TGV_ROUTE))
-
-
-def _staged_sql() -> str:
-    d = {raw: sql_double(raw) for raw in (*AVERAGE_COLUMNS, *CAUSE_COLUMNS)}
-    n = {raw: sql_int(raw) for raw in COUNT_COLUMNS}
-    cols = TGV_ROUTE.columns
-    key = ", ".join(TGV_ROUTE.key)
-    parsed = ",\n    ".join(
-        [f"strptime(date, '%Y-%m')::DATE AS month_start", "service",
-         f"{sql_strip('gare_depart')} AS origin_station",
-         f"{sql_strip('gare_arrivee')} AS destination_station"]
-        + [f"{n[c]} AS {c}" for c in COUNT_COLUMNS]
-        + [f"{d[c]} AS {c}" for c in (*AVERAGE_COLUMNS, *CAUSE_COLUMNS)]
-        + [f"nullif({sql_strip('commentaires_retard_arrivee')}, '') AS arrival_comment"]
-    )
-    nested = ("nb_train_retard_arrivee >= nb_train_retard_sup_15 AND nb_train_retard_sup_15 >= "
-              "nb_train_retard_sup_30 AND nb_train_retard_sup_30 >= nb_train_retard_sup_60 AND "
-              "nb_train_retard_sup_60 >= 0")
-    share_sum = " + ".join(CAUSE_COLUMNS)
-    shares = ",\n    ".join(
-        f"CASE WHEN {share_sum} > 0 THEN {raw} END AS {staged}" for raw, staged in CAUSE_COLUMNS.items()
-    )
-    return f"""
-WITH versions AS (
-  SELECT {', '.join(cols)}, min(snapshot_file) AS first_file
-  FROM tgv_route_monthly GROUP BY ALL
-), latest AS (
-  SELECT * FROM versions
-  QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY first_file DESC, {row_hash_sql(cols)}) = 1
-), parsed AS (
-  SELECT {parsed}
-  FROM latest
-)
-SELECT month_start, service, origin_station, destination_station,
-    duree_moyenne AS avg_journey_minutes,
-    CASE WHEN nb_train_prevu >= 0 THEN nb_train_prevu END AS trains_planned,
-    CASE WHEN nb_annulation >= 0 THEN nb_annulation END AS trains_cancelled,
-    CASE WHEN nb_train_depart_retard >= 0 THEN nb_train_depart_retard END AS trains_late_departure,
-    CASE WHEN nb_train_retard_arrivee >= 0 THEN nb_train_retard_arrivee END AS trains_late_arrival,
-    CASE WHEN nb_annulation <= nb_train_prevu THEN nb_train_prevu - nb_annulation END AS trains_ran,
-    CASE WHEN {nested} THEN nb_train_retard_sup_15 END AS trains_late_15,
-    CASE WHEN {nested} THEN nb_train_retard_sup_30 END AS trains_late_30,
-    CASE WHEN {nested} THEN nb_train_retard_sup_60 END AS trains_late_60,
-    CASE WHEN retard_moyen_depart >= 0 THEN retard_moyen_depart END AS avg_delay_late_departure,
-    retard_moyen_tous_trains_depart AS avg_delay_all_departure,
-    CASE WHEN retard_moyen_arrivee >= 0 THEN retard_moyen_arrivee END AS avg_delay_late_arrival,
-    CASE WHEN retard_moyen_tous_trains_arrivee >= {EARLIEST_ALL_TRAIN_ARRIVAL}
-         THEN retard_moyen_tous_trains_arrivee END AS avg_delay_all_arrival,
-    {shares},
-    arrival_comment
-FROM parsed
-"""
-
-
-# DuckDB reference of ``stage_route_months`` over the raw feed table.
-STAGED_ROUTE_MONTHS_SQL = _staged_sql()

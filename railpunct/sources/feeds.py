@@ -146,6 +146,7 @@ LOOKUP_SCHEMAS = {
     "delay_causes": DELAY_CAUSES_SCHEMA,
     "foreign_stations": FOREIGN_STATIONS_SCHEMA,
     "disrupted_months": DISRUPTED_MONTHS_SCHEMA,
+    "region_successors": T.StructType([T.StructField("old_region", T.StringType()), T.StructField("new_region", T.StringType())]),
 }
 
 
@@ -163,7 +164,7 @@ def read_feed(spark: SparkSession, root: str, feed: Feed | str) -> DataFrame:
 
 
 def read_lookup(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one of the three lookups with its declared schema."""
+    """Read one of the lookups with its declared schema."""
     return spark.read.schema(LOOKUP_SCHEMAS[name]).parquet(_table_path(root, name))
 
 

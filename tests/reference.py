@@ -8,6 +8,8 @@ import os
 
 import duckdb
 
+from railpunct.plans.star import StarInputs
+
 
 def duck_views(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
@@ -17,6 +19,24 @@ def duck_views(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def with_mart_views(con, spark, root: str):
+    """Add the star schema's tables as Spark builds them, so that metrics are checked on their own."""
+    star = StarInputs(spark, root)
+    marts = {
+        "staged": star.staged, "route_spans": star.route_spans(), "causes_long": star.causes_long(), "dim_date": star.dim_date(),
+        "dim_route": star.dim_route(), "fact_punctuality": star.fact_punctuality(), "fact_delay_cause": star.fact_delay_cause(),
+    }
+    for name, df in marts.items():
+        con.register(name, df.toArrow())
+    con.execute("CREATE VIEW dim_delay_cause AS SELECT * EXCLUDE (source_column) FROM delay_causes")
+    con.execute("CREATE VIEW facts AS SELECT * EXCLUDE (route_pair), year(month_start)::INT AS year FROM fact_punctuality JOIN dim_route USING (route_key)")
+    con.execute(
+        "CREATE VIEW cause_facts AS SELECT c.*, f.month_start, f.service, f.year FROM fact_delay_cause c "
+        "JOIN (SELECT DISTINCT punctuality_key, month_start, service, year FROM facts) f USING (punctuality_key)"
+    )
+    return con
+
+
 def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from railpunct.operators.versions import latest_versions
 from railpunct.plans.estimates import (
     approx_delay_quantiles,
     forecast_rates,
-    implied_denominator_udf,
+    implied_denominator,
 )
 from railpunct.plans.quality import approx_distinct_profile
-from railpunct.plans.regional import region_rename_resolution, resolve_chains
+from railpunct.plans.regional import current_regions, linked_regions, route_punctuality
 from railpunct.plans.star import StarInputs
-from railpunct.sources.feeds import FEEDS, TER_REGION, feed_columns, read_feed
+from railpunct.sources.feeds import FEEDS, INTERCITES_ROUTE, TER_REGION, feed_columns, read_feed
 from tests.test_rules import feed_rows
 
 
@@ -50,7 +52,7 @@ def test_implied_denominator_of_constructed_shares(spark):
             (12.5, 12.5, 25.0, 50.0, 0.0, 0.0),
             (100 / 7, 600 / 7, 0.0, 0.0, 0.0, 0.0)]
     df = spark.createDataFrame(rows, ", ".join(f"s{i} double" for i in range(6)))
-    got = [r.d for r in df.select(implied_denominator_udf()(*[F.col(f"s{i}") for i in range(6)])
+    got = [r.d for r in df.select(implied_denominator(F.lit(20), [F.col(f"s{i}") for i in range(6)])
                                   .alias("d")).collect()]
     assert got == [3, 4, 8, 7]
 
@@ -75,53 +77,52 @@ def test_forecast_beats_or_matches_last_value_on_held_out_month(spark, odd):
     assert mae <= naive * 1.05
 
 
-def test_rename_chains_follow_to_the_current_region(spark):
-    links = spark.createDataFrame([("A", "B"), ("B", "C"), ("X", "C")],
-                                  "region string, successor string")
-    got = {(r.region, r.current, r.hops) for r in resolve_chains(links).collect()}
-    assert got == {("A", "C", 2), ("B", "C", 1), ("X", "C", 1)}
-
-
-def test_merged_regions_add_up(spark):
-    # Made-up regional series: two regions end in 2015-12 and merge into one from 2016-01.
-    file = "ter-region-regularity/2026-02-10.csv"
-    rows = []
-    for region, months in (("Nord", ["2015-11", "2015-12"]), ("Picardie", ["2015-11", "2015-12"]),
-                           ("Hauts", ["2016-01", "2016-02"])):
-        for m in months:
-            rows.append({"snapshot_file": file, "date": m, "region": region,
-                         "nombre_de_trains_programmes": "100",
-                         "nombre_de_trains_ayant_circule": "90",
-                         "nombre_de_trains_en_retard_a_l_arrivee": "9"})
-    feed = feed_rows(spark, rows, TER_REGION)
-    import railpunct.plans.regional as regional
-
-    latest = latest_versions(feed, TER_REGION.key)
-    chains = {(r.region, r.current) for r in resolve_chains(regional.region_successors(latest)).collect()}
-    assert chains == {("Nord", "Hauts"), ("Picardie", "Hauts")}
-    assert callable(region_rename_resolution)
-
-
-def test_implied_denominator_matches_a_brute_force_search(spark, smallest):
-    """On real staged rows: the UDF's denominator is the smallest count that explains all shares."""
-    from railpunct.plans.staging import STAGED_CAUSE_COLUMNS
-
-    staged = StarInputs(spark, smallest).staged.where("cause_external_pct IS NOT NULL")
-    cols = list(STAGED_CAUSE_COLUMNS)
-    rows = staged.select(*cols, implied_denominator_udf()(*[F.col(c) for c in cols]).alias("d")) \
-        .collect()
-    assert rows
-
-    def brute(shares, limit=400):
-        for d in range(1, limit + 1):
-            if all(abs(s * d / 100 - round(s * d / 100)) < 1e-6 * max(1, d) for s in shares):
-                return d
-        return None
-
-    for r in rows:
-        shares = [r[c] for c in cols]
-        if any(s is None or s != s or s < 0 for s in shares):
-            continue
-        expected = brute(shares)
-        if expected is not None:
-            assert r.d == expected, (shares, r.d, expected)
+def test_rename_chains_of_any_length_end_at_the_current_region(spark):
+    chain = [(f"R{i}", f"R{i + 1}") for i in range(6)]
+    links = spark.createDataFrame([*chain, ("X", "R3")], "old_region string, new_region string")
+    got = {r.region: (r.current, r.hops) for r in current_regions(links).collect()}
+    assert got == {**{f"R{i}": ("R6", 6 - i) for i in range(6)}, "X": ("R6", 4)}
+
+
+@pytest.mark.parametrize("links", [[("A", "B"), ("A", "C")], [("A", "B"), ("B", "C"), ("C", "A")]])
+def test_split_regions_and_loops_are_errors(spark, links):
+    with pytest.raises(Exception, match="two successors|loop"):
+        current_regions(spark.createDataFrame(links, "old_region string, new_region string")).collect()
+
+
+def test_two_mergers_in_one_month_keep_their_totals(spark):
+    # Made-up regional series: A and B merge into M, C and D into N, all from 2016-01.
+    months = {**dict.fromkeys("ABCD", "2015-12"), **dict.fromkeys("MN", "2016-01")}
+    rows = [{"snapshot_file": "ter-region-regularity/2026-02-10.csv", "date": month, "region": region,
+             "nombre_de_trains_programmes": "100", "nombre_de_trains_ayant_circule": "90",
+             "nombre_de_trains_en_retard_a_l_arrivee": "9"} for region, month in months.items()]
+    successors = spark.createDataFrame([("A", "M"), ("B", "M"), ("C", "N"), ("D", "N")], "old_region string, new_region string")
+    got = linked_regions(latest_versions(feed_rows(spark, rows, TER_REGION), TER_REGION.key), successors).collect()
+    assert {(r.year, r.current_region): (r.planned, r.circulated, r.late) for r in got} == {
+        (2015, "M"): (200, 180, 18), (2015, "N"): (200, 180, 18), (2016, "M"): (100, 90, 9), (2016, "N"): (100, 90, 9)}
+
+
+def test_both_series_of_an_intercity_pair_count(spark):
+    # Made-up exports: the second file revises one of the two series and repeats the other twice.
+    def row(file, ran, late):
+        return {"snapshot_file": f"intercites/{file}.csv", "date": "2020-05", "depart": "A", "arrivee": "B",
+                "nombre_de_trains_ayant_circule": ran, "nombre_de_trains_en_retard_a_l_arrivee": late}
+
+    rows = [row("1", "10", "1"), row("1", "30", "3"), row("2", "12", "1"), row("2", "30", "3"), row("2", "30", "3")]
+    got = route_punctuality(spark, feed_rows(spark, rows, INTERCITES_ROUTE)).collect()
+    assert [(r.months, r.circulated, r.late) for r in got] == [(1, 42, 4)]
+
+
+def test_a_route_idle_for_years_still_gets_a_forecast(spark):
+    facts = spark.createDataFrame([("National", "r", datetime.date(2015, 1, 1), 100, 25)],
+                                  "service string, route_key string, month_start date, trains_ran long, trains_late_arrival long")
+    assert forecast_rates(facts, datetime.date(2026, 9, 1)).first().forecast_rate == pytest.approx(0.75)
+
+
+def test_implied_denominator_is_the_smallest_count_that_explains_all_shares(spark):
+    thirds, sixth = 100 / 3, 100 / 6
+    rows = [(50, 50.0, 50.0), (50, thirds, 2 * thirds), (50, thirds, sixth), (5, thirds, sixth), (50, None, 50.0),
+            (0, 50.0, 50.0), (None, 50.0, 50.0), (50, -50.0, 150.0), (700, 100 / 499, 100 - 100 / 499)]
+    df = spark.createDataFrame(rows, "planned int, a double, b double")
+    got = [r.d for r in df.select(implied_denominator(F.col("planned"), [F.col("a"), F.col("b")]).alias("d")).collect()]
+    assert got == [2, 3, 6, None, None, None, None, None, 499]
