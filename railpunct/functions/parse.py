@@ -52,12 +52,12 @@ def as_double(c: Column | str) -> Column:
 def as_int(c: Column | str) -> Column:
     """Read text as an integer count; decimal text is rounded half away from zero.
 
-    ``'12.0'`` gives 12 and ``'12.5'`` gives 13. Going through a decimal keeps the
+    ``'12.0'`` gives 12, ``'12.5'`` 13 and ``'12.4999999999'`` 12. Going through a decimal keeps the
     rounding exact, which a double would not.
     """
     c = _col(c)
     return F.when(
-        is_plain_decimal(c), F.round(F.trim(c).try_cast("decimal(38,9)"), 0).try_cast("int")
+        is_plain_decimal(c), F.round(F.trim(c).try_cast("decimal(38,27)"), 0).try_cast("int")
     ).otherwise(F.lit(None).cast("int"))
 
 

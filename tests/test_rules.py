@@ -272,3 +272,9 @@ def test_first_file_by_name_dates_each_version(spark):
 
 def test_dates_are_first_of_month(spark):
     assert staged_one(spark, date="2021-07").month_start == dt.date(2021, 7, 1)
+
+
+def test_counts_round_once(spark):
+    texts = ["12.4999999999", "12.5", "-12.5", "2147483647", "2147483648", "99999999999999", "n/a", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r.n for r in df.select(as_int("t").alias("n")).collect()] == [12, 13, -13, 2147483647, None, None, None, None]
