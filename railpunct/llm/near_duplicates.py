@@ -17,6 +17,9 @@ Copies and passages shared by many documents do not multiply into pairs:
    largely of those are compared by their rarest shingles: two sets with a
    similarity of t share one of their first n - ceil(t n) + 1 shingles under
    any common order.
+
+Where the first value that two documents share stands in each of them bounds
+their overlap, so most pairs that cannot qualify are never formed.
 """
 
 from __future__ import annotations
@@ -39,8 +42,15 @@ HUBS = 2
 """Documents that each one is compared with at first; later steps find the links that are left."""
 COMMON_LIST = 16
 """Components in one inverted list from which its value counts as a common passage."""
-ESTIMATE_SLACK = 0.25
-"""How far below the threshold the sketch estimate may lie: over 3.2 standard errors at k = 32."""
+ESTIMATE_SLACK = 0.35
+"""How far below the threshold the sketch estimate may lie: over 4.5 standard errors at k = 32."""
+RARITY_BUCKETS = 1 << 20
+"""Counters that tell rare shingles from common ones; a fixed size, whatever the corpus."""
+
+
+def _signed(values: np.ndarray) -> np.ndarray:
+    """Unsigned hashes as signed ones in the same order."""
+    return (values ^ np.uint64(1 << 63)).view(np.int64)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +59,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, values in shingle_sets(batch.column("text"), WIDTH):
             sizes.append(len(values))
             prints.append(hashlib.blake2b(values.tobytes(), digest_size=16).digest())
-            sketches.append(values[:SKETCH_SIZE].view(np.int64))
+            sketches.append(_signed(values[:SKETCH_SIZE]))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))],
             ["doc_id", "n_shingles", "print", "sketch"],
@@ -100,37 +110,61 @@ def _pair(x: str, y: str) -> list:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
-def _list_pairs(lists: DataFrame) -> DataFrame:
-    """Pairs of documents from different components within the lists ``value, doc_id, component``."""
-    other = lists.select("value", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
+def _list_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents from different components that may be similar enough.
+
+    ``lists`` has ``value, doc_id, component, n_shingles, place``, where
+    ``place`` counts a document's values from 1 in an order common to all. The
+    first value that two documents share leaves min(n - place) + 1 values at
+    most in common, and a similarity of t asks for t / (1 + t) of both sizes.
+    """
+    shorter = lists.where(f"{100 + percent} * (n_shingles - place + 1) >= {2 * percent} * n_shingles").select(
+        "value", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "n_shingles", "place"))
+    )
     return (
-        lists.join(other, "value").where("doc_id < b and component <> component_b")
-        .select(F.col("doc_id").alias("a"), "b").distinct()
+        lists.join(shorter, "value")
+        .where("component <> component_b and (n_shingles > n_shingles_b or n_shingles = n_shingles_b and doc_id > doc_id_b)")
+        .where(f"{100 + percent} * (least(n_shingles - place, n_shingles_b - place_b) + 1) >= {percent} * (n_shingles + n_shingles_b)")
+        .select(*_pair("doc_id", "doc_id_b")).distinct()
     )
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bucket(values: np.ndarray) -> np.ndarray:
+    return (values % np.uint64(RARITY_BUCKETS)).astype(np.int64)
+
+
+def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(RARITY_BUCKETS, np.int64)
     for batch in batches:
-        for row, values in shingle_sets(batch.column("text"), WIDTH):
-            same = [pa.repeat(x, len(values)) for x in (batch.column("doc_id")[row], batch.column("component")[row])]
-            yield pa.RecordBatch.from_arrays(
-                [*same, pa.repeat(len(values), len(values)), pa.array(values.view(np.int64))],
-                ["doc_id", "component", "n_shingles", "value"],
-            )
+        for _, values in shingle_sets(batch.column("text"), WIDTH):
+            np.add.at(counts, _bucket(values), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "holders"])
 
 
 def _rare_pairs(documents: DataFrame, at_risk: DataFrame, percent: int) -> DataFrame:
     """Candidates among documents that consist largely of common passages, from their rarest shingles."""
-    rows = materialize(
-        documents.join(at_risk, "doc_id").select("doc_id", "text", "component")
-        .mapInArrow(_shingle_rows, "doc_id long, component long, n_shingles long, value long")
-    )
-    holders = rows.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
-    rarest_first = Window.partitionBy("doc_id").orderBy(F.coalesce("holders", F.lit(1)), "value")
-    return _list_pairs(
-        rows.join(holders, "value", "left").withColumn("place", F.row_number().over(rarest_first))
-        .where(f"holders > 1 and place <= n_shingles - ceil({percent} * n_shingles / 100) + 1")
-    )
+    texts = documents.join(at_risk, "doc_id").select("doc_id", "text", "component")
+    counted = texts.select("text").mapInArrow(_count_buckets, "bucket long, holders long").groupBy("bucket").agg(F.sum("holders").alias("holders"))
+    counted = counted.toArrow()  # RARITY_BUCKETS rows at most
+    holders = np.zeros(RARITY_BUCKETS, np.int64)
+    holders[counted["bucket"].to_numpy()] = counted["holders"].to_numpy()
+    shared = documents.sparkSession.sparkContext.broadcast(holders)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, values in shingle_sets(batch.column("text"), WIDTH):
+                n = len(values)
+                found = shared.value[_bucket(values)]
+                first = np.lexsort((values, found))[: n + (-percent * n) // 100 + 1]
+                place = np.flatnonzero(found[first] > 1)  # a value that is alone in its bucket has one holder
+                same = [pa.repeat(x, len(place)) for x in (batch.column("doc_id")[row], batch.column("component")[row], pa.scalar(n, pa.int64()))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(_signed(values[first[place]])), *same, pa.array(place + 1)], ["value", "doc_id", "component", "n_shingles", "place"]
+                )
+
+    schema = "value long, doc_id long, component long, n_shingles long, place long"
+    return _list_pairs(materialize(texts.mapInArrow(rarest, schema)), percent)
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -153,7 +187,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     first = materialize(
         usable.groupBy("print").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     )
-    postings = first.select("doc_id", F.explode("sketch").alias("value"))
+    postings = first.select("doc_id", "n_shingles", F.posexplode("sketch").alias("place", "value"))
     hubs = postings.groupBy("value").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high")
     lists = materialize(postings.join(hubs, "value"))
     closest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("shared"), "hub"))
@@ -168,7 +202,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     labels = connected_components(links)
     lists = materialize(
         lists.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("value", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        .select("value", "doc_id", F.coalesce("component", "doc_id").alias("component"), "n_shingles", (F.col("place") + 1).alias("place"))
     )
     spread = materialize(lists.select("value", "component").distinct().groupBy("value").agg(F.count("*").alias("spread")).where("spread > 1"))
     few = lists.join(spread.where(f"spread <= {COMMON_LIST}"), "value")
@@ -176,9 +210,9 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         lists.join(spread.where(f"spread > {COMMON_LIST}"), "value")
         .groupBy("doc_id", "component").agg(F.count("*").alias("common"))
         .join(first.select("doc_id", F.size("sketch").alias("retained")), "doc_id")
-        .where("4 * common >= retained").select("doc_id", "component")
+        .where("5 * common >= 2 * retained").select("doc_id", "component")
     )
-    rest = _list_pairs(few).union(_rare_pairs(documents, at_risk, percent)).distinct()
+    rest = _list_pairs(few, percent).union(_rare_pairs(documents, at_risk, percent)).distinct()
     links = links.union(_linked(rest, first, documents, percent))
 
     labels = connected_components(links).select(F.col("node").alias("first_id"), "component")
