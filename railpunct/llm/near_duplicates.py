@@ -44,6 +44,7 @@ COMMON_LIST = 16
 """Components in one inverted list from which its value counts as a common passage."""
 ESTIMATE_SLACK = 0.35
 """How far below the threshold the sketch estimate may lie: over 4.5 standard errors at k = 32."""
+FILTER_BITS = 1 << 27
 RARITY_BUCKETS = 1 << 20
 """Counters that tell rare shingles from common ones; a fixed size, whatever the corpus."""
 
@@ -88,6 +89,23 @@ def _confirm(threshold_percent: int):
     return confirm
 
 
+def _texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that have one of ``ids``.
+
+    A bitmap of hashed ids, 16 MB at most, drops nearly all other texts before
+    the join moves any.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    marked = (
+        ids.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+        .repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    )
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    likely = documents.join(F.broadcast(marked), (F.bitmap_bucket_number(place) == F.col("part")) & (F.getbit(byte, (bit % 8).cast("int")) == 1), "left_semi")
+    return likely.join(ids, "doc_id", "left_semi")
+
+
 def _linked(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """Those of the candidate pairs ``a, b`` whose full sets are similar enough."""
     side = lambda c: sketches.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
@@ -101,7 +119,7 @@ def _linked(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, percent
         .select("a", "b")
     )
     wanted = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
-    sets = materialize(documents.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles binary"))
+    sets = materialize(_texts_of(documents, wanted).mapInArrow(_full_sets, "doc_id long, shingles binary"))
     full = lambda c: sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"set_{c}"))
     return materialize(near.join(full("a"), "a").join(full("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(_confirm(percent), "a long, b long"))
 
@@ -144,7 +162,8 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _rare_pairs(documents: DataFrame, at_risk: DataFrame, percent: int) -> DataFrame:
     """Candidates among documents that consist largely of common passages, from their rarest shingles."""
-    texts = documents.join(at_risk, "doc_id").select("doc_id", "text", "component")
+    at_risk = materialize(at_risk)
+    texts = materialize(_texts_of(documents, at_risk.select("doc_id")).join(at_risk, "doc_id").select("doc_id", "text", "component"))
     counted = texts.select("text").mapInArrow(_count_buckets, "bucket long, holders long").groupBy("bucket").agg(F.sum("holders").alias("holders"))
     counted = counted.toArrow()  # RARITY_BUCKETS rows at most
     holders = np.zeros(RARITY_BUCKETS, np.int64)
