@@ -61,6 +61,18 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert len(set(component)) < len(texts) - 40
 
 
+def test_near_duplicates_within_a_passage_that_many_documents_share(spark):
+    passage = [f"shared{i}" for i in range(80)]
+    # Made up for the test: a shared passage, then words of the document's own. Short endings leave two documents similar enough.
+    tails = [8 + i % 20 for i in range(90)]
+    texts = [" ".join(passage + [f"own{i}x{j}" for j in range(tail)]) for i, tail in enumerate(tails)]
+    sizes = [76 + tail for tail in tails]
+    linked = [any(i != k and 100 * 76 >= 75 * (n + m - 76) for k, m in enumerate(sizes)) for i, n in enumerate(sizes)]
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, texts)).collect()}
+    assert found == {i: 0 if link else i for i, link in enumerate(linked)}
+    assert 20 < sum(linked) < 90
+
+
 @pytest.mark.parametrize("name, plain", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_ids_equal_those_of_whole_texts(name, plain, texts):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
