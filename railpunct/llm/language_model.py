@@ -1,6 +1,12 @@
 """Log-probabilities of texts by prediction by partial matching.
 
-A text is its words and an end sign. The letters of a word are predicted from a
+A text is its words and an end sign. A word is first predicted from the word
+before it, among the words that followed that one in the training texts; the
+first word of a text follows an end sign. The escape from there leads to the
+word's letters, and the ways with and without an escape add up to the word's
+probability.
+
+The letters of a word are predicted from a
 trie of byte contexts: first from all letters of the word so far, then from the
 last two (told apart where they begin the word), the last one and none. Where a context has never been followed by the
 letter, the model escapes to the next shorter one, which leaves out all letters
@@ -24,12 +30,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpunct.llm.text import mix, power_tables
+from railpunct.llm.text import hash_words, mix, power_tables, text_chunks
 from railpunct.llm.toxicity import fold
 from railpunct.session import materialize
 
 END = b"\n"
 """The end sign of a text; no word holds this byte."""
+END_ID = 0
+"""The end sign among the hashes that stand for words."""
 LOCAL_CONTEXT = 3
 """Letters of a word from which contexts are found among words that begin alike."""
 NOVELTY = 0.25
@@ -67,6 +75,33 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
+def _word_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each row's words followed by END_ID, and the rows' offsets in them."""
+    ids, sizes = [], [np.zeros(1, np.int64)]
+    for _, data, offsets in text_chunks(column):
+        words, ranges = hash_words(data, offsets)
+        ids.append(np.insert(words.view(np.int64), ranges[1:], END_ID))
+        sizes.append(np.diff(ranges) + 1)
+    return np.concatenate([np.zeros(0, np.int64), *ids]), np.cumsum(np.concatenate(sizes))
+
+
+def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, offsets = _word_ids(batch.column("text"))
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("row", "doc_id", "training")), lists], ["row", "doc_id", "training", "ids"])
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word of each row with the one before it; each row's first word follows an end sign."""
+    for batch in batches:
+        if len(batch):
+            words = batch.column("ids").flatten().to_numpy()
+            before = np.concatenate([[END_ID], words[:-1]])  # every row ends in an end sign
+            row = np.repeat(batch.column("row").to_numpy(), batch.column("ids").value_lengths().to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(before), pa.array(words)], ["row", "before", "id"])
+
+
 def _symbols(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(word, place in it, symbol, short context) for every symbol of words that each end in a space.
 
@@ -200,7 +235,8 @@ def _score_words(short: ShortContexts):
 
         def scored(table: pa.Table) -> list[pa.RecordBatch]:
             found = word_scores(table["word"].to_pylist(), table["trained"].to_numpy(), short)
-            return table.append_column("score", pa.array(found)).combine_chunks().to_batches()
+            ids, offsets = _word_ids(table["word"].cast(pa.large_binary()).combine_chunks().cast(pa.large_string()))
+            return table.append_column("score", pa.array(found)).append_column("id", pa.array(ids[offsets[:-1]])).combine_chunks().to_batches()
 
         for batch in batches:
             waiting.append(batch)
@@ -218,20 +254,19 @@ def _score_words(short: ShortContexts):
     return score
 
 
-def _score_texts(known: dict[bytes, tuple[int, float, float]]):
+def _score_texts(known: dict[int, tuple[int, float, float]]):
     """Sum up the known words of each text and list the others."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         look_up = known.get
         for batch in batches:
             rows = []
-            for text in batch.column("text"):
-                tokens = _tokens(text.as_py())
+            for tokens in batch.column("ids").to_pylist():
                 found = [*map(look_up, tokens)]
                 rare = [t for t, f in zip(tokens, found) if f is None]
                 seen, base, model = map(math.fsum, zip(*filter(None, found))) if len(rare) < len(tokens) else (0, 0.0, 0.0)
                 rows.append((len(tokens), int(seen), base, model, rare))
-            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
+            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("row", "doc_id", "training")), *columns],
@@ -264,27 +299,45 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     )
     short = ShortContexts(contexts["key"].to_numpy(), contexts["n"].to_numpy())
     base = F.log10((F.col("trained") + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
-    scored = materialize(
+    spelled = materialize(
         words.repartition(F.substring("word", 1, LOCAL_CONTEXT)).sortWithinPartitions("word")
-        .mapInArrow(_score_words(short), "word binary, trained long, other long, score double")
-        .select("word", (F.col("trained") > 0).cast("long").alias("n_known"), base.alias("base_score"), "score", (F.col("trained") + F.col("other")).alias("uses"))
+        .mapInArrow(_score_words(short), "word binary, trained long, other long, score double, id long")
+        .select("id", "trained", base.alias("base_score"), "score", (F.col("trained") + F.col("other")).alias("uses"))
+    )
+    tokens = materialize(rows.mapInArrow(_tokenize, "row long, doc_id long, training boolean, ids array<long>"))
+    pairs = lambda texts: texts.select("row", "ids").mapInArrow(_pairs, "row long, before long, id long")
+    followed = materialize(pairs(tokens.where("training")).groupBy("before", "id").agg(F.count("*").alias("n")))
+    kinds = materialize(followed.groupBy(F.col("before").alias("id")).agg(F.count("*").alias("kinds")))
+    # Each different follower weighs as one escape. Every word of a text, its end sign too, stands before one other word.
+    escape = F.coalesce(F.log10(F.col("kinds") / (F.col("trained") + F.col("kinds"))), F.lit(0.0))
+    scored = materialize(
+        spelled.join(kinds, "id", "left")
+        .select("id", (F.col("trained") > 0).cast("long").alias("n_known"), "base_score", (F.col("score") + escape).alias("score"), "uses")
+    )
+    # What a word gains over its spelling where it has followed the word before it: log10(1 + 10^odds).
+    odds = F.log10("n") - F.log10("kinds") - F.col("score")
+    gains = (
+        followed.join(kinds.withColumnRenamed("id", "before"), "before").join(spelled.select("id", "score"), "id")
+        .select(F.xxhash64("before", "id").alias("pair"), (F.greatest(odds, F.lit(0.0)) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(odds)))).alias("gain"))
     )
-    common = scored.orderBy(F.desc("uses"), "word").limit(SHARED_WORDS).drop("uses").toArrow().to_pydict()
-    shared = dict(zip(common["word"], zip(common["n_known"], common["base_score"], common["score"])))
+    gained = pairs(tokens).select("row", F.xxhash64("before", "id").alias("pair")).join(gains, "pair").groupBy("row").agg(F.sum("gain").alias("gain"))
+    common = scored.orderBy(F.desc("uses"), "id").limit(SHARED_WORDS).drop("uses").toArrow().to_pydict()
+    shared = dict(zip(common["id"], zip(common["n_known"], common["base_score"], common["score"])))
     parts = materialize(
-        rows.mapInArrow(
+        tokens.mapInArrow(
             _score_texts(shared),
-            "row long, doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double, rare array<binary>",
+            "row long, doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>",
         )
     )
     sums = ["n_known", "base_score", "score"]
     rare = (
-        parts.select("row", F.explode("rare").alias("word")).join(scored.drop("uses"), "word")
+        parts.select("row", F.explode("rare").alias("id")).join(scored.drop("uses"), "id")
         .groupBy("row").agg(*[F.sum(c).alias(f"rare_{c}") for c in sums])
     )
-    return parts.join(rare, "row", "left").select(
+    total_of = lambda c, *more: sum((F.coalesce(x, F.lit(0.0)) for x in (f"rare_{c}", *more)), F.col(c))
+    return parts.join(rare, "row", "left").join(gained, "row", "left").select(
         "doc_id", "training", "n_tokens", (F.col("n_known") + F.coalesce("rare_n_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        *[(F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0))).alias(c) for c in sums[1:]],
+        total_of("base_score").alias("base_score"), total_of("score", "gain").alias("score"),
     )
 
 

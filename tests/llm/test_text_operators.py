@@ -199,6 +199,21 @@ def test_language_model_counts_and_prefers_known_text(spark):
     assert rows[30]["score"] > rows[31]["score"]
 
 
+def test_language_model_prefers_words_in_their_usual_order(spark):
+    texts = ["the cat sat on the mat", "a dog ran to a door"] * 10 + ["the cat sat on the mat", "mat the on sat the cat", "the cat", "the dog"]
+    rows = sorted(language_model.score_texts(documents(spark, texts), F.col("doc_id") < 20).collect())
+    fluent, shuffled, usual, unusual = (r["score"] for r in rows[20:])
+    assert fluent > shuffled + 3 and usual > unusual
+    assert rows[20]["base_score"] == pytest.approx(rows[21]["base_score"])
+
+
+def test_language_model_chances_of_the_next_word_stay_below_one(spark):
+    texts = ["a b", "a c", "a b", "b a"] + [f"a {w}" for w in ("a", "b", "c", "d", "ab", "")]
+    rows = sorted(language_model.score_texts(documents(spark, texts), F.col("doc_id") < 4).collect())
+    # From "a", then each of these words or the end; what follows a word only lowers the sum.
+    assert 0 < sum(10 ** r["score"] for r in rows[4:]) < 1
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(none).isEmpty()
