@@ -132,7 +132,8 @@ def _list_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents from different components that may be similar enough.
 
     ``lists`` has ``value, doc_id, component, n_shingles, place``, where
-    ``place`` counts a document's values from 1 in an order common to all. The
+    ``place`` counts a document's values from 1 in an order common to all,
+    without earlier ones that others may share but that have no list here. The
     first value that two documents share leaves min(n - place) + 1 values at
     most in common, and a similarity of t asks for t / (1 + t) of both sizes.
     """
@@ -224,9 +225,11 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         .select("value", "doc_id", F.coalesce("component", "doc_id").alias("component"), "n_shingles", (F.col("place") + 1).alias("place"))
     )
     spread = materialize(lists.select("value", "component").distinct().groupBy("value").agg(F.count("*").alias("spread")).where("spread > 1"))
-    few = lists.join(spread.where(f"spread <= {COMMON_LIST}"), "value")
+    before = F.count_if(F.col("spread") > COMMON_LIST).over(Window.partitionBy("doc_id").orderBy("place"))
+    lists = materialize(lists.join(spread, "value").withColumn("common_before", before))
+    few = lists.where(f"spread <= {COMMON_LIST}").withColumn("place", F.col("place") - F.col("common_before"))
     at_risk = (
-        lists.join(spread.where(f"spread > {COMMON_LIST}"), "value")
+        lists.where(f"spread > {COMMON_LIST}")
         .groupBy("doc_id", "component").agg(F.count("*").alias("common"))
         .join(first.select("doc_id", F.size("sketch").alias("retained")), "doc_id")
         .where("5 * common >= 2 * retained").select("doc_id", "component")

@@ -73,6 +73,19 @@ def test_near_duplicates_within_a_passage_that_many_documents_share(spark):
     assert 20 < sum(linked) < 90
 
 
+def test_near_duplicates_that_share_a_common_phrase_and_template_text(spark):
+    # Made up for the test: in each family two short texts are alike but for the last word; four others hold parts of them.
+    families, phrase = 60, [f"shared{i}" for i in range(9)]
+    low, pairs, high = [], [], []
+    for f in range(families):
+        whole = phrase + [f"body{f}x{i}" for i in range(7)]
+        pairs += [whole + [f"end{f}x{k}"] for k in range(2)]
+        for k, others in enumerate((low, high)):
+            others += [part + [f"own{f}x{k}x{j}x{i}" for i in range(6)] for j, part in enumerate((whole[5:13], whole[8:]))]
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, map(" ".join, low + pairs + high))).collect()}
+    assert found == {i: i - (2 * families <= i < 4 * families and i % 2) for i in range(6 * families)}
+
+
 @pytest.mark.parametrize("name, plain", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_ids_equal_those_of_whole_texts(name, plain, texts):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
