@@ -39,6 +39,10 @@ LEAST_EVIDENCE = 0.5
 LEVEL = 0.02
 """Score of a document without any telling word."""
 CACHED_WORDS = 600_000
+KNOWN_WORD = 3
+"""Labelled documents that make a word known, which helps to tell spaced-out words apart."""
+NEW_WORDS = 0.05
+"""Share of words that are not known."""
 LONGEST_WORD = 40
 """Longer strings are no words; they are neither restored nor counted."""
 
@@ -49,9 +53,11 @@ _JOINTS = str.maketrans("", "", "._*- ")
 
 
 class LetterModel:
-    """Probabilities of a letter after the two before it."""
+    """Probabilities of a letter after the two before it, and of known words."""
 
-    def __init__(self, counts: dict[str, int]):
+    def __init__(self, counts: dict[str, int], words: dict[str, int] | None = None):
+        self.words = words or {}
+        self.all_words = sum(self.words.values())
         self.triples, self.pairs = dict(counts), defaultdict(int)
         for letters, n in counts.items():
             self.pairs[letters[:2]] += n
@@ -60,38 +66,64 @@ class LetterModel:
     def score(self, before: str, letter: str) -> float:
         return math.log((self.triples.get(before + letter, 0) + 0.1) / (self.pairs.get(before, 0) + 0.1 * self.letters))
 
-
-def restore(word: str, model: LetterModel) -> str:
+    def split(self, text: str) -> list[str]:
+        """The likeliest words that make up a text without spaces."""
+        best = [(0.0, 0)] + [(-math.inf, 0)] * len(text)
+        for start in range(len(text)):
+            spelled, last = math.log(NEW_WORDS), "  "
+            for end in range(start + 1, min(start + LONGEST_WORD, len(text)) + 1):
+                letter = text[end - 1]
+                spelled, last = spelled + self.score(last, letter), last[1] + letter
+                known = self.words.get(text[start:end])
+                total = best[start][0] + (math.log(known / self.all_words) if known else spelled + self.score(last, " "))
+                best[end] = max(best[end], (total, start))
+        words, end = [], len(text)
+        while end:
+            words.append(text[best[end][1] : end])
+            end = best[end][1]
+        return words[::-1]
+
+
+def restore(word: str, model: LetterModel, spaced_out: bool = False) -> str:
     """The likeliest plain spelling of a lower-case word.
 
     Signs may stand for letters, runs of three or more equal letters for one or
-    two, and joints between letters for nothing. A word without letters or
-    look-alikes stays as it is.
+    two, and joints between letters for nothing. Where words are ``spaced_out``,
+    a new one may begin at any letter. A word without letters or look-alikes
+    stays as it is.
     """
     lattice = []
     for run in re.finditer(r"(.)\1*", word.translate(_JOINTS)):
         letters = [*LOOK_ALIKES.get(run[1], run[1])]
         size = len(run[0])
-        lattice.append([x * n for x in letters for n in ((1, 2) if size > 2 else (size,))])
-    paths = {"  ": (0.0, "")}
+        choices = [x * n for x in letters for n in ((1, 2) if size > 2 else (size,))]
+        if spaced_out:
+            choices += [f"{x[0]} {x[0]}" for x in choices if len(x) == 2]
+            choices += [f" {x}" for x in choices if lattice]
+        lattice.append(choices)
+    paths: dict[str, tuple[float, tuple]] = {"  ": (0.0, ())}
     for choices in [*lattice, [" "]]:
-        reached: dict[str, tuple[float, str]] = {}
-        for before, (score, text) in paths.items():
+        reached: dict[str, tuple[float, tuple]] = {}
+        for before, (score, trail) in paths.items():
             for choice in choices:
                 total, last = score, before
                 for letter in choice:
-                    total, last = total + model.score(last, letter), last[1] + letter
-                if last not in reached or (total, text + choice) > reached[last]:
-                    reached[last] = (total, text + choice)
+                    total, last = total + model.score(last, letter), "  " if letter == " " else last[1] + letter
+                if last not in reached or total > reached[last][0]:
+                    reached[last] = (total, (trail, choice))
         paths = reached
-    return max(paths.values())[1].strip() if lattice else word
+    trail, chosen = paths["  "][1], []
+    while trail:
+        trail, choice = trail
+        chosen.append(choice)
+    return "".join(reversed(chosen)).strip() if lattice else word
 
 
 def _words(text: str) -> set[str]:
-    """The distinct lower-case words of a text, spaced-out words joined."""
+    """The distinct lower-case words of a text, and its runs of spaced-out letters, spaces included."""
     words = set(text.split())
     if sum(len(w) == 1 for w in words) > 2:
-        words.update(m[0].translate(_JOINTS) for m in _SPACED.finditer(text))
+        words.update(m[0] for m in _SPACED.finditer(text))
     return words
 
 
@@ -109,6 +141,8 @@ class ToxicityModel:
         self.evidence, self.letters, self.known = evidence, letters, {}
 
     def word_score(self, word: str) -> float:
+        if " " in word:
+            return 1 - math.prod(1 - self.word_score(x) for x in {*self.letters.split(restore(word, self.letters, True).replace(" ", ""))})
         plain = _EDGES.sub("", word)
         if not plain or len(plain) > LONGEST_WORD:
             return 0.0
@@ -132,7 +166,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     triples: Counter = Counter()
     for batch in batches:
         for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
-            words = {w for x in _words((text.as_py() or "").lower()) if 0 < len(w := _EDGES.sub("", x)) <= LONGEST_WORD}
+            found = _words((text.as_py() or "").lower())
+            words = {w for x in found if 0 < len(w := _EDGES.sub("", x.translate(_JOINTS) if " " in x else x)) <= LONGEST_WORD}
             seen[toxic].update({part for word in words for part in _parts(word)})
             for word in words:
                 if word.isalpha():
@@ -176,9 +211,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     )
     evidence = F.col("toxic") / (F.col("toxic") + weight * F.col("clean") + DOUBT)
     telling = judged.select("part", evidence.alias("evidence")).where(f"evidence >= {LEAST_EVIDENCE}")
-    return ToxicityModel(  # both are bounded by the sample
+    known = counts.where(f"toxic + clean >= {KNOWN_WORD} and part rlike '^\\\\p{{L}}+$'").select("part", (F.col("toxic") + F.col("clean")).alias("n"))
+    return ToxicityModel(  # all are bounded by the sample
         {r["part"]: r["evidence"] for r in telling.collect()},
-        LetterModel({r["part"]: r["letters"] for r in counts.where("letters > 0").collect()}),
+        LetterModel({r["part"]: r["letters"] for r in counts.where("letters > 0").collect()}, {r["part"]: r["n"] for r in known.collect()}),
     )
 
 

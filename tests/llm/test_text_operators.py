@@ -186,6 +186,18 @@ def test_disguised_words_are_restored():
     assert all(model.score(t) < 0.1 for t in (None, "", "a letter to people", "1 2 3 4 5"))
 
 
+def test_spaced_out_words_next_to_each_other_are_told_apart():
+    words = {"you": 50, "stupid": 9, "fool": 5, "a": 90, "astute": 3}
+    counts = {}
+    for word in words:
+        for i in range(len(word) + 1):
+            counts[f"  {word} "[i : i + 3]] = counts.get(f"  {word} "[i : i + 3], 0) + words[word]
+    model = toxicity.ToxicityModel({"stupid": 0.99}, toxicity.LetterModel(counts, words))
+    held = ["a s t u p i d", "you said y o u s t u p i d f o o l", "y o u $ t u p 1 d", "y o u f o o l " * 5 + "s t u p i d"]
+    assert all(model.score(t) > 0.9 for t in held)
+    assert all(model.score(t) < 0.1 for t in ("a s t u t e", "y o u f o o l"))
+
+
 def test_toxicity_and_quality_hold_on_unseen_documents(spark, smallest):
     tables = smallest.replace("sf0.001", "sf0.1")
     labels = spark.read.parquet(f"{tables}/labels.parquet")
