@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpunct.llm.text import hash_words, text_chunks
+from railpunct.llm.text import WORD_BYTES, hash_words, text_chunks
 from railpunct.llm.toxicity import fold
 
 THRESHOLD = 0.3
@@ -44,27 +44,27 @@ _CLASSES = _class_table()
 
 def line_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(features, bytes, row) of all lines that are not blank, for texts in one buffer."""
-    words, _ = hash_words(data, offsets)
-    x = np.append(data, np.uint8(10))
-    solid = (x > 32).astype(np.int64)
+    words, ranges = hash_words(data, offsets)
+    solid = WORD_BYTES[data] != 0
     breaks = np.union1d(np.flatnonzero(data == 10) + 1, offsets)
     begins, ends = breaks[:-1], breaks[1:]
     before = np.zeros((5, len(data) + 1), np.int32)
     for own, table in zip(before, _CLASSES):
         np.cumsum(table[data], out=own[1:])
     letters, capitals, digits, symbols, bars = (before[:, ends] - before[:, begins]).astype(np.float64)
-    # Words that repeat one of the two before them.
-    starts = solid[:-1].astype(bool) & np.concatenate([[True], ~solid[:-2].astype(bool)]) if len(data) else np.zeros(0, bool)
+    # Words that repeat one of the two before them in their text.
+    starts = solid.copy()
+    starts[1:] &= ~solid[:-1]
     edges = offsets[offsets < len(data)]
-    starts[edges] = solid[edges].astype(bool)
+    starts[edges] = solid[edges]
     starts = np.flatnonzero(starts)
     first, last = np.searchsorted(starts, begins), np.searchsorted(starts, ends)
     again = np.zeros(len(starts) + 1, np.int64)
-    if len(words) == len(starts) and len(words) > 2:
-        same = np.zeros(len(words), np.int64)
-        same[1:] = words[1:] == words[:-1]
-        same[2:] |= words[2:] == words[:-2]
-        again[1:] = np.cumsum(same)
+    place = np.arange(len(words)) - np.repeat(ranges[:-1], np.diff(ranges))
+    same = np.zeros(len(words), np.int64)
+    same[1:] = (words[1:] == words[:-1]) & (place[1:] > 0)
+    same[2:] |= (words[2:] == words[:-2]) & (place[2:] > 1)
+    again[1:] = np.cumsum(same)
     count = last - first
     kept = count > 0
     n, size = np.maximum(count, 1), np.maximum(letters + digits + symbols, 1)

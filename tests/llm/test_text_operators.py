@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -19,6 +20,7 @@ from railpunct.llm.licences import RULES, SENTENCES, find_licences
 from railpunct.llm.near_duplicates import near_duplicates
 from railpunct.llm.nearest_vectors import nearest_vectors
 from railpunct.llm.packing import pack_documents, packing_plan
+from railpunct.llm.text import text_chunks
 from railpunct.llm.token_files import read_token_files, write_token_files
 from railpunct.llm.token_ids import text_encoder, tokenizer_file
 
@@ -208,6 +210,15 @@ def test_toxicity_and_quality_hold_on_unseen_documents(spark, smallest):
         assert unseen["score"].between(0, 1).all()
 
 
+def test_line_features_do_not_depend_on_control_characters_in_other_texts():
+    # Made up for the test: control characters within a word and as a word of their own.
+    features = lambda texts: quality.line_features(*next(text_chunks(pa.array(texts)))[1:])[0]
+    alone = features(["buy buy buy now now now"])
+    assert alone[0, 6] == pytest.approx(4 / 6)
+    assert (features(["buy buy buy now now now", "a\x01b \x02 c\x00d"])[0] == alone[0]).all()
+    assert features(["one", "one one"])[:, 6].tolist() == [0, 0.5]
+
+
 def test_quality_of_texts_without_lines_is_the_usual_one(spark):
     model = quality.QualityModel(np.zeros(28), 0.0, 0.8)
     assert [r["score"] for r in quality.score_quality(documents(spark, [None, "", " \n "]), model).collect()] == [0.8] * 3
