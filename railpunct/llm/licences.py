@@ -2,7 +2,8 @@
 
 Texts are cut into sentences, each reduced to its lower-case words and looked up
 among known licence sentences. A licence is found where its rule's sentences
-occur in the rule's order. Everything runs as Spark expressions within a row.
+occur in the rule's order, or where a sentence says that something is under it.
+Everything runs as Spark expressions within a row.
 """
 
 from __future__ import annotations
@@ -38,6 +39,34 @@ SENTENCES = {
     22: "Licensed under CC BY-SA 4.0",
     23: "This work is licensed under a Creative Commons Attribution 4.0 International License",
     24: "All rights reserved",
+    25: "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    26: "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    27: "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    28: "either version 2 of the License, or (at your option) any later version",
+    29: "either version 2.1 of the License, or (at your option) any later version",
+    30: "either version 3 of the License, or (at your option) any later version",
+    31: "version 2 of the License",
+    32: "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    33: "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    34: "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    35: "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    36: "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    37: "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    38: "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    39: "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    40: "Mozilla Public License Version 2.0",
+    41: "Eclipse Public License - v 1.0",
+    42: "Eclipse Public License - v 2.0",
+    43: "CC0 1.0 Universal",
+    44: "Boost Software License - Version 1.0 - August 17th, 2003",
+    45: "Business Source License 1.1",
+    46: "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions",
+    47: "Creative Commons Attribution 4.0 International Public License",
+    48: "Creative Commons Attribution-ShareAlike 4.0 International Public License",
+    49: "Creative Commons Attribution-NonCommercial 4.0 International Public License",
+    50: "Creative Commons Attribution-NoDerivatives 4.0 International Public License",
+    51: "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International Public License",
+    52: "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International Public License",
 }
 
 # Each licence with the sentences that make it up, in order.
@@ -60,12 +89,62 @@ RULES = (
     ("CC-BY-4.0", (23,)),
     ("CC-BY-SA-4.0", (22,)),
     ("all-rights-reserved", (24,)),
+    ("GPL-2.0-or-later", (25, 28)),
+    ("GPL-3.0-or-later", (25, 30)),
+    ("GPL-2.0", (25, 31)),
+    ("LGPL-2.1-or-later", (26, 29)),
+    ("LGPL-3.0-or-later", (26, 30)),
+    ("LGPL-3.0-or-later", (32,)),
+    ("AGPL-3.0-or-later", (27, 30)),
+    ("AGPL-3.0-or-later", (33,)),
+    ("GPL-2.0", (34,)),
+    ("GPL-3.0", (35,)),
+    ("LGPL-2.1", (36,)),
+    ("LGPL-3.0", (37,)),
+    ("AGPL-3.0", (38,)),
+    ("Apache-2.0", (39,)),
+    ("MPL-2.0", (40,)),
+    ("EPL-1.0", (41,)),
+    ("EPL-2.0", (42,)),
+    ("CC0-1.0", (43,)),
+    ("BSL-1.0", (44,)),
+    ("BUSL-1.1", (45,)),
+    ("Zlib", (46,)),
+    ("CC-BY-4.0", (47,)),
+    ("CC-BY-SA-4.0", (48,)),
+    ("CC-BY-NC-4.0", (49,)),
+    ("CC-BY-ND-4.0", (50,)),
+    ("CC-BY-NC-SA-4.0", (51,)),
+    ("CC-BY-NC-ND-4.0", (52,)),
 )
 
 # A licence whose rule contains another's replaces it.
 REPLACES = {"BSD-3-Clause": "BSD-2-Clause"}
 
-SENTENCE_END = r"[.!?;:]+(?=\s|$)|\n\s*\n"
+# Names of licences within a sentence of lower-case words, by the id that a notice with the name gets.
+_V = "(?: licen[sc]e)?(?: version)? ?v? ?"
+_LATER = "(?: 0)?(?: or(?: at your option)?(?: any)? later)"
+_GNU = {"GPL": "(?:general public license|gpl)", "LGPL": "(?:lesser general public license|lgpl)", "AGPL": "(?:affero general public license|agpl)"}
+_CC = {
+    "BY-NC-SA": "(?:by nc sa|attribution non ?commercial share ?alike)", "BY-NC-ND": "(?:by nc nd|attribution non ?commercial no ?deriv[a-z]*)",
+    "BY-SA": "(?:by sa|attribution share ?alike)", "BY-NC": "(?:by nc|attribution non ?commercial)", "BY-ND": "(?:by nd|attribution no ?deriv[a-z]*)", "BY": "(?:by|attribution)",
+}
+NOTICES = dict(enumerate((
+    *((x, f"(?:(?<=(?:licensed|released) under ){x.lower()}|{x.lower()}(?= licen[sc]e| and | or |$))") for x in ("MIT", "ISC")), ("Zlib", "zlib"), ("Unlicense", "unlicense"), ("CC0-1.0", "cc0"),
+    ("BSD-3-Clause", "(?:(?:3|three) clause bsd|(?:new|modified|revised) bsd|bsd (?:3|three) clause)"),
+    ("BSD-2-Clause", "(?:(?:2|two) clause bsd|simplified bsd|bsd (?:2|two) clause)"),
+    ("Apache-2.0", f"apache(?: software)?{_V}2"), ("MPL-2.0", f"(?:mozilla public license|mpl){_V}2"),
+    ("EPL-1.0", f"(?:eclipse public license|epl){_V}1"), ("EPL-2.0", f"(?:eclipse public license|epl){_V}2"),
+    ("BSL-1.0", "(?:boost software license|bsl 1 0)"), ("BUSL-1.1", "(?:business source license|busl)"),
+    *((f"{name}-{v}{later}", f"{spelled}{_V}{v.removesuffix('.0').replace('.', ' ')}{_LATER if later else f'(?!{_LATER})'}")
+      for name, spelled in _GNU.items() for v in (("2.1", "3.0") if name == "LGPL" else ("2.0", "3.0") if name == "GPL" else ("3.0",)) for later in ("", "-or-later")),
+    *((f"CC-{name}-{v}", f"{spelled} {v.replace('.', ' ')}") for name, spelled in _CC.items() for v in ("3.0", "4.0")),
+), 101))
+_ANY = "|".join(name for _, name in NOTICES.values())
+# A name counts after "under" or an SPDX tag, also as one of several.
+_UNDER = f"\\b(?:under|spdx license identifier) (?:(?:{_ANY}|the|an?|either|both|and|or|terms|conditions|of|gnu|creative commons|cc|0|licen[sc]e) )*"
+
+SENTENCE_END = r"(?<!spdx-license-identifier)[.!?;:]+(?=\s|$)|\n\s*\n"
 
 
 def _normal(sentence: str) -> str:
@@ -78,13 +157,16 @@ def _sentence_ids(text: Column) -> Column:
     normal = lambda s: F.trim(F.regexp_replace(s, "[^a-z0-9]+", " "))
     lengths = [len(s) for s in SENTENCES.values()]
     likely = F.filter(F.split(F.lower(text), SENTENCE_END), lambda s: F.length(s) >= min(lengths) // 2)
-    return F.filter(F.transform(likely, lambda s: F.try_element_at(known, normal(s))), lambda i: i.isNotNull())
+    named = lambda s: F.array_compact(F.array(*[F.when(s.rlike(f"{_UNDER}{name}\\b"), F.lit(i)) for i, (_, name) in NOTICES.items()]))
+    notices = lambda s: F.when(s.rlike(f"{_UNDER}(?:{_ANY})\\b"), named(s))
+    ids = lambda s: F.coalesce(F.when(F.map_contains_key(known, s), F.array(F.try_element_at(known, s))), notices(s))
+    return F.flatten(F.filter(F.transform(F.transform(likely, normal), ids), lambda i: i.isNotNull()))
 
 
 def find_licences(documents: DataFrame) -> DataFrame:
     """``doc_id, licence, sentence_ids`` for each licence found in each row.
 
-    ``sentence_ids`` are the known sentences of the document in order. Line
+    ``sentence_ids`` are the known sentences and notices of the document in order. Line
     breaks, comment signs, case and punctuation do not matter. Null and empty
     texts and texts without a complete rule give no row; repeated rows give
     theirs each. Other columns are ignored.
@@ -92,6 +174,7 @@ def find_licences(documents: DataFrame) -> DataFrame:
     found = documents.select("doc_id", _sentence_ids(F.col("text")).alias("sentence_ids"))
     joined = F.concat(F.lit(","), F.array_join(F.col("sentence_ids").cast("array<string>"), ","), F.lit(","))
     held = [F.when(F.col("joined").rlike("," + ",(.*,)?".join(map(str, ids)) + ","), F.lit(name)) for name, ids in RULES]
+    held += [F.when(F.array_contains("sentence_ids", i), F.lit(name)) for i, (name, _) in NOTICES.items()]
     replaced = [F.when(F.array_contains("held", name), F.lit(other)) for name, other in REPLACES.items()]
     return (
         found.withColumn("joined", joined)

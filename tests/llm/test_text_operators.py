@@ -164,6 +164,24 @@ def test_every_licence_rule_is_recognised_in_order(spark):
     assert found == {i: name for i, (name, _) in enumerate(RULES)}
 
 
+def test_licences_are_recognised_in_notices_and_titles(spark):
+    held = {
+        "This project is released under the MIT License.": {"MIT"},
+        "You may use it under the terms of the GNU Lesser General Public License, version 2.1 or later.": {"LGPL-2.1-or-later"},
+        "// SPDX-License-Identifier: GPL-2.0-only\nint x;": {"GPL-2.0"},
+        "The crate is dual licensed under the Apache License 2.0 or the MIT license, as you like.": {"Apache-2.0", "MIT"},
+        "All photos are shared under a Creative Commons Attribution-ShareAlike 4.0 licence.": {"CC-BY-SA-4.0"},
+        "  GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007\n\n Copyright": {"AGPL-3.0"},
+        "The data is dedicated under CC0 1.0.": {"CC0-1.0"},
+        "She studied under an MIT-trained teacher and got no license.": None,
+        "He admitted under oath that the license had expired.": None,
+    }
+    found = {}
+    for r in find_licences(documents(spark, list(held))).collect():
+        found.setdefault(r["doc_id"], set()).add(r["licence"])
+    assert found == {i: names for i, names in enumerate(held.values()) if names}
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [*rng.normal(size=(300, 8)).tolist(), *[[1.0] * 8] * 40]
