@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpunct.session import scratch_folder
+from railpunct.session import materialize, scratch_folder
 
 FILE_BYTES = 1 << 30
 """Compressed size from which a file is closed."""
@@ -180,7 +180,8 @@ def write_archives(pages: DataFrame, folder: str, date: str, file_bytes: int = F
         return pd.Series(np.searchsorted(bounds, page_id.to_numpy(np.int64), "right").astype(np.int32))
 
     pages = pages.withColumn("digest", F.sha1("payload"))
-    copies = (
+    # Written first, so that its size is known and Spark broadcasts it only if it is small.
+    copies = materialize(
         pages.where(F.octet_length("payload") >= LEAST_REVISITED).groupBy("digest")
         .agg(F.max("page_id").alias("response"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
