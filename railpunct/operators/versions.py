@@ -82,6 +82,17 @@ def latest_file_rows(feed: DataFrame) -> DataFrame:
     return feed.where(F.col(SNAPSHOT_FILE) == latest)
 
 
+def rows_of_latest_file(feed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key, the distinct rows of the latest file by name that holds the key.
+
+    A key reported as several series keeps all of them. Copies collapse before
+    the shuffle; the window sees at most the distinct rows of one key.
+    """
+    last = feed.groupBy(*feed_columns(feed)).agg(F.max(SNAPSHOT_FILE).alias("_last"))
+    newest = F.max("_last").over(Window.partitionBy(*key))
+    return last.withColumn("_newest", newest).where("_last = _newest").drop("_last", "_newest")
+
+
 def latest_versions_sql(table: str, columns: Sequence[str], key: Sequence[str]) -> str:
     """DuckDB text of ``latest_versions`` over a feed table (feed columns plus ``first_file``)."""
     from railpunct.functions.keys import row_hash_sql

@@ -26,6 +26,8 @@ DISRUPTION_BASELINE_MONTH = "2020-02-01"
 # A month is disrupted when its planned trains fall below this share of the baseline.
 DISRUPTION_RATIO = 0.75
 
+_CALLS = ("arrival_late", "arrival_ran", "departure_late", "departure_ran")
+
 
 def _late_ran_sums() -> list[Column]:
     return [
@@ -175,7 +177,7 @@ def hub_punctuality(spark: SparkSession, root: str) -> DataFrame:
 
 def country_pair_punctuality(spark: SparkSession, root: str) -> DataFrame:
     """On-time rate per origin country, destination country and service."""
-    facts = StarInputs(spark, root).facts()
+    facts = StarInputs(spark, root).facts_with_countries()
     return (
         facts.groupBy("origin_country", "destination_country", "service")
         .agg(F.count_distinct("route_key").alias("routes"), *_late_ran_sums())
@@ -278,7 +280,7 @@ def cancellation_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def punctuality_rollup(spark: SparkSession, root: str) -> DataFrame:
     """On-time totals at (service, year, origin country), (service, year) and (service)."""
-    facts = StarInputs(spark, root).facts()
+    facts = StarInputs(spark, root).facts_with_countries()
     rolled = facts.rollup("service", "year", "origin_country").agg(
         F.grouping_id().alias("_gid"), *_late_ran_sums()
     )
@@ -335,6 +337,41 @@ def arrival_delay_by_station(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def delay_knock_on(facts: DataFrame) -> DataFrame:
+    """How late arrivals and late departures go together per service and station, month by month.
+
+    A month counts if trains with known delays both arrived and departed in it.
+    Returns the number of such months, both rates as ratios of sums over them,
+    and Pearson's correlation of the monthly rates: null with a single month or
+    if one of the rates never changes.
+    """
+    def calls(station: str, here: str, there: str, late: str) -> Column:
+        """The late and running trains of a fact row at one of its ends."""
+        known = F.col(late).isNotNull() & F.col("trains_ran").isNotNull()
+        counts = {f"{here}_late": F.when(known, F.col(late)), f"{here}_ran": F.when(known, F.col("trains_ran"))}
+        none = {f"{there}_{c}": F.lit(None).cast("int") for c in ("late", "ran")}
+        columns = {**counts, **none}
+        return F.struct(F.col(station).alias("station"), *[columns[c].alias(c) for c in _CALLS])
+
+    ends = F.array(calls("destination_station", "arrival", "departure", "trains_late_arrival"),
+                   calls("origin_station", "departure", "arrival", "trains_late_departure"))
+    months = facts.select("service", "month_start", F.inline(ends)).groupBy("service", "station", "month_start").agg(
+        *[F.sum(c).alias(c) for c in _CALLS]).where("arrival_ran > 0 and departure_ran > 0")
+    arrival, departure = ratio("arrival_late", "arrival_ran"), ratio("departure_late", "departure_ran")
+    varies = (F.min(arrival) < F.max(arrival)) & (F.min(departure) < F.max(departure))
+    return months.groupBy("service", "station").agg(
+        F.count("*").alias("months"),
+        ratio(F.sum("arrival_late"), F.sum("arrival_ran")).alias("arrival_late_rate"),
+        ratio(F.sum("departure_late"), F.sum("departure_ran")).alias("departure_late_rate"),
+        F.when(varies, ratio(F.covar_pop(arrival, departure), F.stddev_pop(arrival) * F.stddev_pop(departure))).alias("correlation"),
+    )
+
+
+def station_delay_knock_on(spark: SparkSession, root: str) -> DataFrame:
+    """Stations where late arrivals go with late departures in the same month."""
+    return delay_knock_on(StarInputs(spark, root).facts())
+
+
 def station_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Planned trains departing from and arriving at each station, per year and service."""
     facts = StarInputs(spark, root).facts()

@@ -6,6 +6,8 @@ values, never another rule's output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,13 +112,13 @@ def _rule_columns() -> list[Column]:
     ]
 
 
-def clean_route_months(latest: DataFrame) -> DataFrame:
-    """Type and clean raw TGV route rows (one per route-month) into the staged columns.
+def clean_route_months(latest: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Type and clean raw TGV route rows into the staged columns; columns to ``keep`` pass unchanged.
 
     Parsing and rules are two projections. The optimizer keeps them apart
     because the rules reuse parsed values, so each text is parsed once.
     """
-    return latest.select(*_parsed_columns()).select(*_rule_columns())
+    return latest.select(*_parsed_columns(), *keep).select(*_rule_columns(), *keep)
 
 
 def stage_tgv_routes(tgv_feed: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
 
 
 def open_store(location: str) -> tuple[fs.FileSystem, str]:
@@ -19,3 +20,9 @@ def open_store(location: str) -> tuple[fs.FileSystem, str]:
     authority, _, path = rest.lstrip("/").partition("/")
     store, root = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
     return store, f"{root.rstrip('/')}/{path}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, as Spark sees it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
