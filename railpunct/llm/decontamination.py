@@ -7,6 +7,7 @@ words find every place to look at, and Myers' bit-parallel edit distance decides
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -95,7 +96,7 @@ class ItemIndex:
                         starts[row, item].add(at - offset)
         for (row, item), places in starts.items():
             item_id, pattern, budget = self.items[item]
-            low, high, best, reach = int(ranges[row]), int(ranges[row + 1]), None, -1
+            low, high, best, reach = int(ranges[row]), int(ranges[row + 1]), None, -math.inf
             for start in sorted(places):
                 if start <= reach:
                     continue  # the window before covers this start

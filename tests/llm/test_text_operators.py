@@ -158,6 +158,33 @@ def test_items_are_found_within_the_error_budget(spark):
     assert sorted((r["doc_id"], r["item_id"], r["edits"], r["first_word"], r["last_word"]) for r in rows) == [(0, 1, 0, 2, 11), (1, 1, 2, 0, 8)]
 
 
+def fewest_edits(item, text):
+    """The edit distance in words between an item and the closest run of a text."""
+    best = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        row = [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(best[j - 1] + (word != other), best[j] + 1, row[-1] + 1))
+        best = row
+    return min(best)
+
+
+def test_items_found_equal_plain_edit_distances(spark):
+    rng = random.Random(8)
+    items = [rng.choices("abcdefghijklmnop", k=rng.randint(3, 25)) for _ in range(30)]
+    texts = []
+    for _ in range(150):
+        item = list(rng.choice(items))
+        for _ in range(rng.randint(0, 6)):
+            at = rng.randrange(len(item) + 1)
+            item[at : at + rng.randint(0, 1)] = rng.choices("abcdefghijklmnop", k=rng.randint(0, 1))
+        # Half of the matches stand at the start of their text, some of them cut off there.
+        texts.append(rng.choices("abcdefgh", k=rng.choice((0, 0, 3, 20))) + item[rng.choice((0, 0, 1)) :] + rng.choices("abcdefgh", k=rng.randint(0, 9)))
+    rows = find_items(documents(spark, [" ".join(t) for t in texts]).repartition(40), spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")).collect()
+    expected = {(d, i): e for d, text in enumerate(texts) for i, item in enumerate(items) if (e := fewest_edits(item, text)) <= int(0.2 * len(item))}
+    assert {(r["doc_id"], r["item_id"]): r["edits"] for r in rows} == expected
+
+
 def test_every_licence_rule_is_recognised_in_order(spark):
     held = [". ".join(SENTENCES[i] for i in ids).replace(" the ", "\n# the ") + "." for _, ids in RULES]
     found = {r["doc_id"]: r["licence"] for r in find_licences(documents(spark, [*held, ". ".join(SENTENCES[i] for i in (3, 2, 1)), None, ""])).collect()}
