@@ -13,7 +13,7 @@ of per-key counts instead of emitting them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -61,6 +61,10 @@ def _tgv_share_sum() -> Column:
     return row_sum([n(c) for c in TGV_CAUSE_COLUMNS])
 
 
+def _listed(columns: Sequence[str]) -> str:
+    return columns[0] if len(columns) == 1 else f"one of {', '.join(columns)}"
+
+
 @dataclass(frozen=True)
 class RowCheck:
     """A check that flags single raw rows by a predicate."""
@@ -71,64 +75,66 @@ class RowCheck:
     flags: Callable[[], Column]
 
 
-# Row-level checks, by number. Titles are the report's own wording.
+# Row-level checks, by number. A title states the rule that flags a row, in the feed's column names.
 ROW_CHECKS = (
-    RowCheck(3, TGV_ROUTE, "Cancelled trains above planned trains",
+    RowCheck(3, TGV_ROUTE, "nb_annulation > nb_train_prevu",
              lambda: n("nb_annulation") > n("nb_train_prevu")),
-    RowCheck(4, TGV_ROUTE, "No planned trains, so rates are undefined",
+    RowCheck(4, TGV_ROUTE, "nb_train_prevu = 0",
              lambda: n("nb_train_prevu") == 0),
-    RowCheck(5, TGV_ROUTE, "A negative train count",
+    RowCheck(5, TGV_ROUTE, f"{_listed(TGV_COUNT_COLUMNS)} < 0",
              lambda: _any([n(c) < 0 for c in TGV_COUNT_COLUMNS])),
-    RowCheck(6, TGV_ROUTE, "Delay buckets not nested (over 60 above over 30, or over 30 above over 15)",
+    RowCheck(6, TGV_ROUTE, "nb_train_retard_sup_60 > _sup_30, or _sup_30 > _sup_15",
              lambda: (n("nb_train_retard_sup_60") > n("nb_train_retard_sup_30"))
              | (n("nb_train_retard_sup_30") > n("nb_train_retard_sup_15"))),
-    RowCheck(7, TGV_ROUTE, "Negative average delay of late trains",
+    RowCheck(7, TGV_ROUTE, f"{_listed(('retard_moyen_arrivee', 'retard_moyen_depart'))} < 0",
              lambda: (n("retard_moyen_arrivee") < 0) | (n("retard_moyen_depart") < 0)),
-    RowCheck(8, TGV_ROUTE, "Negative average arrival delay of all trains",
+    RowCheck(8, TGV_ROUTE, "retard_moyen_tous_trains_arrivee < 0",
              lambda: n("retard_moyen_tous_trains_arrivee") < 0),
-    RowCheck(9, TGV_ROUTE, "Over-15 average is a text copy of the all-train arrival average",
+    RowCheck(9, TGV_ROUTE, "retard_moyen_trains_retard_sup15 = retard_moyen_tous_trains_arrivee",
              lambda: F.col("retard_moyen_trains_retard_sup15")
              == F.col("retard_moyen_tous_trains_arrivee")),
-    RowCheck(10, TGV_ROUTE, "Cause shares all zero although trains arrived late",
+    RowCheck(10, TGV_ROUTE, f"sum of prct_cause_* < {EMPTY_SHARE_SUM} and nb_train_retard_arrivee > 0",
              lambda: (_tgv_share_sum() < EMPTY_SHARE_SUM) & (n("nb_train_retard_arrivee") > 0)),
-    RowCheck(11, TGV_ROUTE, "Cause shares sum neither to about 100 nor to 0",
+    RowCheck(11, TGV_ROUTE, f"sum of prct_cause_* >= {EMPTY_SHARE_SUM} and {SHARE_SUM_TOLERANCE} or more away from 100",
              lambda: (F.abs(_tgv_share_sum() - 100) >= SHARE_SUM_TOLERANCE)
              & (_tgv_share_sum() >= EMPTY_SHARE_SUM)),
-    RowCheck(14, TER_REGION, "Regularity missing",
+    RowCheck(14, TER_REGION, "taux_de_regularite is null",
              lambda: F.col("taux_de_regularite").isNull()),
-    RowCheck(15, TER_REGION, "Circulated trains differ from planned minus cancelled",
+    RowCheck(15, TER_REGION, "nombre_de_trains_ayant_circule <> nombre_de_trains_programmes - nombre_de_trains_annules",
              lambda: n("nombre_de_trains_programmes") - n("nombre_de_trains_annules")
              != n("nombre_de_trains_ayant_circule")),
-    RowCheck(19, TRANSILIEN_LINE, "Punctuality missing, unreadable or NaN",
+    RowCheck(19, TRANSILIEN_LINE, "taux_de_ponctualite is no number",
              lambda: n("taux_de_ponctualite").isNull() | F.isnan(n("taux_de_ponctualite"))),
-    RowCheck(20, TGV_AXIS, "Composite regularity missing",
+    RowCheck(20, TGV_AXIS, "regularite_composite is null",
              lambda: F.col("regularite_composite").isNull()),
-    RowCheck(22, INTERCITES_ROUTE, "No train circulated, so regularity is undefined",
+    RowCheck(22, INTERCITES_ROUTE, "nombre_de_trains_ayant_circule = 0",
              lambda: n("nombre_de_trains_ayant_circule") == 0),
-    RowCheck(23, INTERCITES_ROUTE, f"Retired station name {RETIRED_STATION} still used",
+    RowCheck(23, INTERCITES_ROUTE, f"depart or arrivee = {RETIRED_STATION}",
              lambda: F.lit(RETIRED_STATION).isin(F.col("depart"), F.col("arrivee"))),
     *[
-        RowCheck(number, feed, "Rate outside 0 to 100",
+        RowCheck(number, feed, f"{_listed(feed.rate_columns)} outside 0 to 100",
                  (lambda cols: lambda: out_of_percent_range(cols))(feed.rate_columns))
         for number, feed in zip(range(24, 30), FEEDS)
     ],
 )
 
+# The suburban line whose own gaps are reported.
+WATCHED_LINE = "U"
+
+_ROWS_PER, _NO_ROW = "rows per", "months between first and last without"
+
 # Checks on groups, gaps and pairs: number -> (feed, title).
 GROUP_CHECKS = {
-    1: (TGV_ROUTE, "Repeated route-month key (date, service, gare_depart, gare_arrivee)"),
-    2: (TGV_ROUTE, "Missing months"),
-    12: (TGV_ROUTE, "Route also reported under International for a National month"),
-    13: (TGV_ROUTE, "Route with fewer rows than the table has months"),
-    16: (TER_REGION, "Region with fewer rows than the table has months"),
-    17: (TRANSILIEN_LINE, "Months missing for all lines"),
-    18: (TRANSILIEN_LINE, "Months missing for line U"),
-    21: (INTERCITES_ROUTE, "Repeated intercity key (date, depart, arrivee)"),
+    1: (TGV_ROUTE, f"{_ROWS_PER} {', '.join(TGV_ROUTE.key)} > 1"),
+    2: (TGV_ROUTE, f"{_NO_ROW} date"),
+    12: (TGV_ROUTE, "date, gare_depart, gare_arrivee under both National and International"),
+    13: (TGV_ROUTE, f"{_ROWS_PER} service, gare_depart, gare_arrivee < distinct date"),
+    16: (TER_REGION, f"{_ROWS_PER} region < distinct date"),
+    17: (TRANSILIEN_LINE, f"{_NO_ROW} date"),
+    18: (TRANSILIEN_LINE, f"{_NO_ROW} date where ligne = {WATCHED_LINE}"),
+    21: (INTERCITES_ROUTE, f"{_ROWS_PER} {', '.join(INTERCITES_ROUTE.key)} > 1"),
 }
 
-# The suburban line whose own gaps are reported.
-WATCHED_LINE = "U"
-
 
 class RawTables:
     """Raw rows of the six feed tables under one folder."""
