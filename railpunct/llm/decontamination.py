@@ -10,9 +10,11 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,6 +113,24 @@ class ItemIndex:
                 yield row, item_id, *best
 
 
+def _item_indexes(spark: SparkSession, items: DataFrame, error_share: float) -> Iterator[Broadcast[ItemIndex]]:
+    """Indexes over all items of ``item_id, text``, each of about BLOCK_WORDS words."""
+    block, size = [], 0
+    for item in items.where("text is not null").select(F.col("item_id").cast("long"), "text").toLocalIterator():
+        block.append((item["item_id"], item["text"]))
+        size += item["text"].count(" ") + 1
+        if size >= BLOCK_WORDS:
+            yield spark.sparkContext.broadcast(ItemIndex(block, error_share))
+            block, size = [], 0
+    yield spark.sparkContext.broadcast(ItemIndex(block, error_share))
+
+
+def _matches(column: pa.Array, index: ItemIndex) -> Iterator[tuple[int, int, int, int, int]]:
+    for first, data, offsets in text_chunks(column):
+        for row, *match in index.matches(*hash_words(data, offsets, PLAIN_WORD_BYTES)):
+            yield first + row, *match
+
+
 def find_items(documents: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
     """``doc_id, item_id, edits, first_word, last_word`` for each document and item it holds.
 
@@ -121,40 +141,34 @@ def find_items(documents: DataFrame, items: DataFrame, error_share: float = ERRO
     nothing; repeated rows are reported each; other columns are ignored.
     ``items`` is read in blocks, each searched for in one pass.
     """
-    spark = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found, block, size = [], [], 0
-
-    def search(block: list[tuple[int, str]]) -> None:
-        shared = spark.sparkContext.broadcast(ItemIndex(block, error_share))
 
+    def search(shared: Broadcast[ItemIndex]) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = shared.value
             for batch in batches:
-                rows = []
-                for first, data, offsets in text_chunks(batch.column("text")):
-                    rows += [(first + row, *match) for row, *match in index.matches(*hash_words(data, offsets, PLAIN_WORD_BYTES))]
-                columns = list(zip(*rows)) or [()] * 5
+                columns = list(zip(*_matches(batch.column("text"), shared.value))) or [()] * 5
                 doc_ids = batch.column("doc_id").take(pa.array(columns[0], pa.int64()))
                 types = (pa.int64(), pa.int32(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [doc_ids, *(pa.array(c, t) for c, t in zip(columns[1:], types))], ["doc_id", "item_id", "edits", "first_word", "last_word"]
                 )
 
-        found.append(documents.mapInArrow(scan, MATCH_SCHEMA))
+        return documents.mapInArrow(scan, MATCH_SCHEMA)
 
-    for item in items.where("text is not null").select(F.col("item_id").cast("long"), "text").toLocalIterator():
-        block.append((item["item_id"], item["text"]))
-        size += item["text"].count(" ") + 1
-        if size >= BLOCK_WORDS:
-            search(block)
-            block, size = [], 0
-    if block or not found:
-        search(block)
-    matches = found[0]
-    for more in found[1:]:
-        matches = matches.union(more)
-    return matches
+    return reduce(DataFrame.union, map(search, _item_indexes(documents.sparkSession, items, error_share)))
+
+
+def keep_without_items(documents: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
+    """The rows of ``documents`` whose text holds no item as ``find_items`` finds them, with all their columns."""
+    for shared in _item_indexes(documents.sparkSession, items, error_share):
+        def keep(batches: Iterator[pa.RecordBatch], shared: Broadcast[ItemIndex] = shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = np.ones(len(batch), bool)
+                clean[[row for row, *_ in _matches(batch.column("text"), shared.value)]] = False
+                yield batch.filter(pa.array(clean))
+
+        documents = documents.mapInArrow(keep, documents.schema)
+    return documents
 
 
 def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Texts are cut into sentences, each reduced to its lower-case words and looked up
 among known licence sentences. A licence is found where its rule's sentences
-occur in the rule's order, or where a sentence says that something is under it.
+follow one another, apart from unknown ones between them, or where a sentence
+says that something is under it.
 Everything runs as Spark expressions within a row.
 """
 
@@ -118,9 +119,6 @@ RULES = (
     ("CC-BY-NC-ND-4.0", (52,)),
 )
 
-# A licence whose rule contains another's replaces it.
-REPLACES = {"BSD-3-Clause": "BSD-2-Clause"}
-
 # Names of licences within a sentence of lower-case words, by the id that a notice with the name gets.
 _V = "(?: licen[sc]e)?(?: version)? ?v? ?"
 _LATER = "(?: 0)?(?: or(?: at your option)?(?: any)? later)"
@@ -163,6 +161,12 @@ def _sentence_ids(text: Column) -> Column:
     return F.flatten(F.filter(F.transform(F.transform(likely, normal), ids), lambda i: i.isNotNull()))
 
 
+def _in_a_row(ids: tuple[int, ...]) -> str:
+    """A pattern for the ids in a list, unless they are only the beginning of a longer rule's."""
+    further = [f"{other[len(ids)]}," for _, other in RULES if len(other) > len(ids) and other[: len(ids)] == ids]
+    return f",{','.join(map(str, ids))}," + (f"(?!{'|'.join(further)})" if further else "")
+
+
 def find_licences(documents: DataFrame) -> DataFrame:
     """``doc_id, licence, sentence_ids`` for each licence found in each row.
 
@@ -172,14 +176,12 @@ def find_licences(documents: DataFrame) -> DataFrame:
     theirs each. Other columns are ignored.
     """
     found = documents.select("doc_id", _sentence_ids(F.col("text")).alias("sentence_ids"))
-    joined = F.concat(F.lit(","), F.array_join(F.col("sentence_ids").cast("array<string>"), ","), F.lit(","))
-    held = [F.when(F.col("joined").rlike("," + ",(.*,)?".join(map(str, ids)) + ","), F.lit(name)) for name, ids in RULES]
+    sentences = F.filter("sentence_ids", lambda i: i <= max(SENTENCES)).cast("array<string>")
+    held = [F.when(F.col("joined").rlike(_in_a_row(ids)), F.lit(name)) for name, ids in RULES]
     held += [F.when(F.array_contains("sentence_ids", i), F.lit(name)) for i, (name, _) in NOTICES.items()]
-    replaced = [F.when(F.array_contains("held", name), F.lit(other)) for name, other in REPLACES.items()]
     return (
-        found.withColumn("joined", joined)
-        .withColumn("held", F.array_distinct(F.array(*held)))
-        .withColumn("licence", F.explode_outer(F.array_except("held", F.array(*replaced))))  # outer: else Spark scans texts twice
+        found.withColumn("joined", F.concat(F.lit(","), F.array_join(sentences, ","), F.lit(",")))
+        .withColumn("licence", F.explode_outer(F.array_distinct(F.array(*held))))  # outer: else Spark scans texts twice
         .where("licence is not null").select("doc_id", "licence", "sentence_ids")
     )
 

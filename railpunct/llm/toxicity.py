@@ -44,12 +44,14 @@ KNOWN_WORD = 3
 NEW_WORDS = 0.05
 """Share of words that are not known."""
 LONGEST_WORD = 40
-"""Longer strings are no words; they are neither restored nor counted."""
+"""A run of more letters than this, repeated ones aside, is no word and counts for nothing."""
 
 _EDGES = re.compile(r"^[^\w@$!|+(€£¡]+|[^\w]+$")
 _DISGUISED = re.compile(r"[0-9@$!|+(€£¡._*-]|(.)\1\1")
 _SPACED = re.compile(r"(?<!\S)\S(?:[ ._*-]+[^\s._*-](?!\S)){3,}|(?<!\S)\S(?: \S){3,}(?!\S)")
 _JOINTS = str.maketrans("", "", "._*- ")
+_STRETCHED = re.compile(r"(.)\1{3,}")
+_BETWEEN = re.compile(r"(?:[^\w@$!|+(€£¡]|_)+")
 
 
 class LetterModel:
@@ -143,12 +145,15 @@ class ToxicityModel:
     def word_score(self, word: str) -> float:
         if " " in word:
             return 1 - math.prod(1 - self.word_score(x) for x in {*self.letters.split(restore(word, self.letters, True).replace(" ", ""))})
-        plain = _EDGES.sub("", word)
-        if not plain or len(plain) > LONGEST_WORD:
-            return 0.0
-        found = max(self.evidence.get(x, 0.0) for x in _parts(plain))
-        if not found and _DISGUISED.search(plain):
-            found = max(self.evidence.get(x, 0.0) for x in _parts(restore(plain, self.letters)))
+        plain, found = _EDGES.sub("", word), 0.0
+        if len(plain) > LONGEST_WORD:
+            plain = _STRETCHED.sub(r"\1\1\1", plain)
+        if 0 < len(plain) <= LONGEST_WORD:
+            found = max(self.evidence.get(x, 0.0) for x in _parts(plain))
+            if not found and _DISGUISED.search(plain):
+                found = max(self.evidence.get(x, 0.0) for x in _parts(restore(plain, self.letters)))
+        if not found and len(inner := _BETWEEN.split(plain)) > 1:
+            found = max((self.word_score(x) for x in {*inner} if len(x) >= min(STEM_LENGTHS)), default=0.0)
         return found
 
     def score(self, text: str | None) -> float:
@@ -186,16 +191,17 @@ def _smallest_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on at most TRAINING_DOCUMENTS texts of each class of ``doc_id, toxic``.
 
-    Near copies count once, since all words of a copied text would look
-    telling. Null labels and texts are left out.
+    Near copies count once, as the text with the smallest id, since all words of
+    a copied text would look telling. Null labels and texts are left out.
     """
     chosen = [
         labels.where(F.col("toxic") == toxic).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS) for toxic in (0, 1)
     ]
     texts = (
-        documents.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-        .select(F.col("toxic").cast("int"), "text")
-        .mapInArrow(_smallest_shingle, "toxic int, text string, likeness long").dropDuplicates(["likeness"])
+        documents.where("text is not null").select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+        .select("doc_id", F.col("toxic").cast("int"), "text")
+        .mapInArrow(_smallest_shingle, "doc_id long, toxic int, text string, likeness long")
+        .groupBy("likeness").agg(F.min(F.struct("doc_id", "toxic", "text")).alias("first")).select("first.toxic", "first.text")
     )
     sizes = labels.agg(*[F.count_if(F.col("toxic") == toxic) for toxic in (0, 1)]).first()
     stands_for = [max(1.0, n / TRAINING_DOCUMENTS) for n in sizes]
@@ -221,7 +227,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score`` for every row: 0 to 1, higher for toxic texts.
 
-    Null and empty texts get the score of a text without telling words.
+    Null and empty texts get the score of a text without telling words. Rows
+    that repeat are scored each.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -191,6 +191,17 @@ def test_every_licence_rule_is_recognised_in_order(spark):
     assert found == {i: name for i, (name, _) in enumerate(RULES)}
 
 
+def test_licences_side_by_side_are_told_apart(spark):
+    rules = dict(RULES)
+    text = lambda *names: ". ".join(SENTENCES[i] for name in names for i in [ids for n, ids in RULES if n == name and len(ids) > 1][0]) + "."
+    pairs = [("GPL-2.0-or-later", "LGPL-3.0-or-later"), ("BSD-2-Clause", "BSD-3-Clause"), ("BSD-3-Clause", "BSD-2-Clause"), ("BSD-3-Clause",), ("MIT", "BSD-2-Clause")]
+    assert all(name in rules for pair in pairs for name in pair)
+    found = {}
+    for r in find_licences(documents(spark, [text(*pair) for pair in pairs])).collect():
+        found.setdefault(r["doc_id"], set()).add(r["licence"])
+    assert found == {i: set(pair) for i, pair in enumerate(pairs)}
+
+
 def test_licences_are_recognised_in_notices_and_titles(spark):
     held = {
         "This project is released under the MIT License.": {"MIT"},
@@ -245,6 +256,17 @@ def test_spaced_out_words_next_to_each_other_are_told_apart():
     assert all(model.score(t) < 0.1 for t in ("a s t u t e", "y o u f o o l"))
 
 
+def test_toxic_words_within_long_and_joined_strings():
+    counts: dict[str, int] = {}
+    for word in ("stupid", "people", "you", "idea"):
+        for i in range(len(word) + 1):
+            counts[f"  {word} "[i : i + 3]] = counts.get(f"  {word} "[i : i + 3], 0) + 5
+    model = toxicity.ToxicityModel({"stupid": 0.99}, toxicity.LetterModel(counts))
+    toxic = ["st" + "u" * 50 + "pid", "you,stupid", "stupid/people", "idea_stupid", "(you…stupid!)", "x" * 50 + "/" + "stupid", "https://a.b/$tup1d?you"]
+    assert [t for t in toxic if model.score(t) < 0.7] == []
+    assert [t for t in ("you,people", "x" * 5000, "idea/" * 500, "---") if model.score(t) >= 0.7] == []
+
+
 def test_toxicity_and_quality_hold_on_unseen_documents(spark, smallest):
     tables = smallest.replace("sf0.001", "sf0.1")
     labels = spark.read.parquet(f"{tables}/labels.parquet")
