@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpunct.llm import quality, toxicity
-from railpunct.llm.decontamination import find_items
+from railpunct.llm.decontamination import keep_without_items
 from railpunct.llm.near_duplicates import near_duplicates
 from railpunct.llm.packing import pack_documents
 from railpunct.llm.token_ids import tokenizer_file
-from railpunct.session import scratch_folder
+from railpunct.session import materialize, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,15 +31,18 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    extra = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each near-duplicate group.
+
+    Rows get ids of their own for this, since a document may come twice under one id or without any.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    extra = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where(~F.col("kept")).select(F.col("doc_id").alias("_row"))
+    return rows.join(extra, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no benchmark item."""
-    leaks = find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return keep_without_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
