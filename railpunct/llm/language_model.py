@@ -1,131 +1,134 @@
 """Log-probabilities of texts by prediction by partial matching.
 
-A text is its words and an end sign. A word is first predicted from the word
-before it, among the words that followed that one in the training texts; the
-first word of a text follows an end sign. The escape from there leads to the
-word's letters, and the ways with and without an escape add up to the word's
-probability.
-
-The letters of a word are predicted from a
-trie of byte contexts: first from all letters of the word so far, then from the
-last two (told apart where they begin the word), the last one and none. Where a context has never been followed by the
-letter, the model escapes to the next shorter one, which leaves out all letters
-that the longer one would have predicted (symbol exclusion). The chance of an
-escape grows with the number of different letters seen so far.
-
-The trie is built from the distinct words of the training texts. Contexts of
-three letters and more only meet within words that begin alike, so words are
-dealt out by their beginnings and each task holds its branch of the trie alone.
-Shorter contexts number 131,329 at most and are shared with all tasks.
+A text is coded byte by byte as its words with a space after each, between two
+line ends; the first one is known. Each byte is predicted from a trie of byte
+contexts. The longest context is everything since the current word began, and
+for the first byte of a word the whole word before it. Then come the last two
+bytes (told apart where they begin a word), the last one and none. Where a context has never been followed
+by the byte, the model escapes to the next shorter one, which leaves out all
+bytes that the longer one would have predicted (symbol exclusion). The chance
+of an escape grows with the number of different bytes seen so far.
+
+So a text falls into steps, each a word with the first byte of the next one,
+and the score of a step is the same wherever it stands. The trie is built from
+the distinct steps of the training texts. Contexts of three bytes and more only
+meet within steps that begin alike, so steps are dealt out by their beginnings
+and each task holds its branches of the trie alone. Beginnings with too many
+steps for one task (as of web addresses) are split by the next byte, and the
+counts at the fork are shared. Shorter contexts number 131,072 at most and are
+shared with all tasks.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpunct.llm.text import hash_words, mix, power_tables, text_chunks
+from railpunct.llm.text import find_words, mix, power_tables, text_chunks
 from railpunct.llm.toxicity import fold
 from railpunct.session import materialize
 
 END = b"\n"
-"""The end sign of a text; no word holds this byte."""
-END_ID = 0
-"""The end sign among the hashes that stand for words."""
+"""The sign before and after a text; no word holds this byte."""
 LOCAL_CONTEXT = 3
-"""Letters of a word from which contexts are found among words that begin alike."""
+"""Bytes of a step from which contexts are found among steps that begin alike."""
 NOVELTY = 0.25
-"""Weight of an escape for each different letter seen, against 1 for each letter counted.
+"""Weight of an escape for each different byte seen, against 1 for each byte counted.
 
 Leaving each word out in turn shows rates of new letters close to this."""
-SHARED_WORDS = 100_000
-"""Commonest words whose scores every task knows; the others are looked up by a join."""
+SHARED_STEPS = 1_000_000
+"""Commonest steps whose scores every task knows (32 MB); the others are looked up by a join."""
 SMOOTHING = 0.1
 """Count that the word-frequency baseline adds to every word."""
-COUNTED_WORDS = 400_000
-"""Distinct words that a task counts before it passes their counts on."""
-TRIE_WORDS = 50_000
-"""Words whose branches are worked on at once, at least; a beginning is never split."""
+COUNTED_STEPS = 400_000
+"""Distinct steps that a task counts before it passes their counts on."""
+TRIE_BYTES = 1 << 20
+"""Bytes of steps whose branches are worked on at once; a beginning with more is split."""
 
 
-def _tokens(text: str | None) -> list[bytes]:
-    return [*(text or "").encode().lower().split(), END]
+def text_steps(text: str | None) -> list[bytes]:
+    """The steps of a text: each word, from the sign before the first, with the first byte of the next."""
+    words = (text or "").encode().lower().split()
+    return [b"%b %b" % step for step in zip([END, *words], [*(w[:1] for w in words), END])]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: dict[bool, Counter] = {True: Counter(), False: Counter()}
 
     def counted() -> pa.RecordBatch:
-        words = list(seen[True] | seen[False])
-        columns = [pa.array(words, pa.binary()), *(pa.array([seen[x][w] for w in words], pa.int64()) for x in (True, False))]
-        return pa.RecordBatch.from_arrays(columns, ["word", "trained", "other"])
+        steps = list(seen[True] | seen[False])
+        columns = [pa.array(steps, pa.binary()), *(pa.array([seen[x][w] for w in steps], pa.int64()) for x in (True, False))]
+        return pa.RecordBatch.from_arrays(columns, ["step", "trained", "other"])
 
     for batch in batches:
         for text, training in zip(batch.column("text"), batch.column("training").to_pylist()):
-            seen[training].update(_tokens(text.as_py()))
-            if len(seen[True]) + len(seen[False]) > COUNTED_WORDS:
+            seen[training].update(text_steps(text.as_py()))
+            if len(seen[True]) + len(seen[False]) > COUNTED_STEPS:
                 yield counted()
                 seen = {True: Counter(), False: Counter()}
     yield counted()
 
 
-def _word_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each row's words followed by END_ID, and the rows' offsets in them."""
-    ids, sizes = [], [np.zeros(1, np.int64)]
-    for _, data, offsets in text_chunks(column):
-        words, ranges = hash_words(data, offsets)
-        ids.append(np.insert(words.view(np.int64), ranges[1:], END_ID))
-        sizes.append(np.diff(ranges) + 1)
-    return np.concatenate([np.zeros(0, np.int64), *ids]), np.cumsum(np.concatenate(sizes))
+def _step_ids(words: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """A hash per step from that of its word (0 for the sign before a text) and the byte that follows."""
+    return mix(words + following.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
 
 
-def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, offsets = _word_ids(batch.column("text"))
-        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("row", "doc_id", "training")), lists], ["row", "doc_id", "training", "ids"])
+def _text_step_ids(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each row's steps, and the rows' offsets in them."""
+    words, begins = find_words(data, offsets)
+    ranges = np.searchsorted(begins, offsets)
+    first = data[begins]
+    first = first + 32 * ((first >= 65) & (first <= 90)).astype(np.uint8)
+    return _step_ids(np.insert(words, ranges[:-1], 0), np.insert(first, ranges[1:], END[0])), ranges + np.arange(len(ranges))
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word of each row with the one before it; each row's first word follows an end sign."""
-    for batch in batches:
-        if len(batch):
-            words = batch.column("ids").flatten().to_numpy()
-            before = np.concatenate([[END_ID], words[:-1]])  # every row ends in an end sign
-            row = np.repeat(batch.column("row").to_numpy(), batch.column("ids").value_lengths().to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(before), pa.array(words)], ["row", "before", "id"])
+def _ids_of(steps: list[bytes]) -> np.ndarray:
+    words = []
+    for _, data, offsets in text_chunks(pa.array([s[:-2].decode() for s in steps], pa.large_string())):
+        found, begins = find_words(data, offsets)
+        hashes = np.zeros(len(offsets) - 1, np.uint64)
+        hashes[np.searchsorted(offsets, begins, "right") - 1] = found
+        words.append(hashes)
+    return _step_ids(np.concatenate(words), np.array([s[-1] for s in steps]))
 
 
-def _symbols(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(word, place in it, symbol, short context) for every symbol of words that each end in a space.
+def _symbols(steps: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(step, place in it, byte, short context) for every byte.
 
-    The short context is the last two bytes, with a mark where they begin the word.
+    The short context is the last two bytes, with a mark where they begin the step.
     """
-    spelled = [w if w == END else w + b" " for w in words]
-    x = np.frombuffer(b"".join(spelled), np.uint8).astype(np.int64)
-    size = np.array([len(w) for w in spelled])
+    x = np.frombuffer(b"".join(steps), np.uint8).astype(np.int64)
+    size = np.array([len(s) for s in steps])
     starts = np.cumsum(size) - size
-    word = np.repeat(np.arange(len(words)), size)
-    place = np.arange(len(x)) - starts[word]
-    last = np.where(place > 0, np.roll(x, 1), 32)
+    step = np.repeat(np.arange(len(steps)), size)
+    place = np.arange(len(x)) - starts[step]
     before = np.where(place > 1, np.roll(x, 2), 32)
-    return word, place, x, before << 8 | last | (place == 2) << 17
+    return step, place, x, before << 8 | np.roll(x, 1) | (place == 2) << 16
 
 
 def _short_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(batch):
-            word, place, symbol, context = _symbols(batch.column("word").to_pylist())
-            count = batch.column("trained").to_numpy()[word]
-            # Words start with one known byte, the space; that is a context of its own kind.
-            keys, at = np.unique(np.where(place > 0, context, 1 << 16) << 8 | symbol, return_inverse=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.bincount(at, count).astype(np.int64))], ["key", "n"])
+            step, place, symbol, context = _symbols(batch.column("step").to_pylist())
+            coded = place > 0  # the first byte belongs to the step before
+            keys, at = np.unique((context << 8 | symbol)[coded], return_inverse=True)
+            n = np.bincount(at, batch.column("trained").to_numpy()[step[coded]])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], ["key", "n"])
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray, values: np.ndarray, default: float | np.ndarray = 0.0) -> np.ndarray:
+    """The values of the wanted ones among sorted keys."""
+    if not len(keys):
+        return np.zeros(len(wanted)) + default
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], default)
 
 
 class Order:
@@ -138,30 +141,19 @@ class Order:
         self.total = np.bincount(self.owner, self.n, len(self.contexts))
         self.distinct = np.bincount(self.owner, minlength=len(self.contexts)).astype(np.float64)
 
-    @staticmethod
-    def _find(keys: np.ndarray, wanted: np.ndarray, values: np.ndarray) -> np.ndarray:
-        if not len(keys):
-            return np.zeros(len(wanted))
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[at] == wanted, values[at], 0.0)
-
     def count(self, context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-        return self._find(self.keys, context << 8 | symbol, self.n)
+        return _find(self.keys, context << 8 | symbol, self.n)
 
     def sums(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(symbols counted, distinct symbols) after each context."""
-        return self._find(self.contexts, context, self.total), self._find(self.contexts, context, self.distinct)
+        return _find(self.contexts, context, self.total), _find(self.contexts, context, self.distinct)
 
     def hidden_in(self, shorter: Order, shorten) -> None:
         """Note how much of the shorter contexts' counts this order's symbols make up."""
         self.hidden = np.bincount(self.owner, shorter.count(shorten(self.keys >> 8), self.keys & 255), len(self.contexts))
 
     def hides(self, context: np.ndarray) -> np.ndarray:
-        return self._find(self.contexts, context, self.hidden)
-
-
-def _last_byte(context: np.ndarray) -> np.ndarray:
-    return np.where(context == 1 << 16, 32, context & 255)
+        return _find(self.contexts, context, self.hidden)
 
 
 class ShortContexts:
@@ -169,21 +161,17 @@ class ShortContexts:
 
     def __init__(self, keys: np.ndarray, n: np.ndarray):
         context, symbol = keys >> 8, keys & 255
-        inner = context != 1 << 16
-        self.two = Order(context[inner], symbol[inner], n[inner])
-        self.one = Order(_last_byte(context), symbol, n)
+        self.two = Order(context, symbol, n)
+        self.one = Order(context & 255, symbol, n)
         self.none = Order(np.zeros_like(symbol), symbol, n)
-        self.two.hidden_in(self.one, _last_byte)
+        self.two.hidden_in(self.one, lambda c: c & 255)
         self.one.hidden_in(self.none, np.zeros_like)
 
-    def log_probability(self, place, symbol, context, open_, hidden, hidden_distinct) -> np.ndarray:
-        """log10 of each symbol's probability where ``open_``, after longer contexts that hide some symbols."""
+    def log_probability(self, symbol, context, open_, hidden, hidden_distinct) -> np.ndarray:
+        """log10 of each byte's probability where ``open_``, after longer contexts that hide some bytes."""
         out, open_ = np.zeros(len(symbol)), open_.copy()
-        inner = place > 0
-        for order, own, known in ((self.two, context, inner), (self.one, _last_byte(context), None), (self.none, np.zeros_like(context), None)):
+        for order, own in ((self.two, context), (self.one, context & 255), (self.none, np.zeros_like(context))):
             total, distinct = order.sums(own)
-            if known is not None:
-                total, distinct = total * known, distinct * known
             left, kinds = np.maximum(total - hidden, 0), np.maximum(distinct - hidden_distinct, 0)
             new = NOVELTY * kinds
             there = open_ & (kinds > 0)
@@ -194,27 +182,88 @@ class ShortContexts:
             out[escaped] += np.log10(new[escaped] / (left + new)[escaped])
             open_ &= ~coded
             if order is not self.none:
-                seen = distinct > 0
-                hidden = np.where(seen, order.hides(own), 0.0)
-                hidden_distinct = np.where(seen, distinct, 0.0)
+                hidden, hidden_distinct = order.hides(own), distinct
         return out - open_ * np.log10(np.maximum(256 - self.none.distinct.sum(), 1))
 
 
-def word_scores(words: list[bytes], trained: np.ndarray, short: ShortContexts) -> np.ndarray:
-    """log10 probability of each word, given all training words with the same beginnings."""
-    word, place, symbol, context = _symbols(words)
+def _paths(place: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+    """A hash of the step's bytes up to each one: its node in the trie."""
     power, inverse = power_tables(len(symbol))
     start = np.arange(len(symbol)) - place
     terms = (symbol + 1).astype(np.uint64) * power
     sums = np.cumsum(terms, dtype=np.uint64)
-    path = mix((sums - sums[start] + terms[start]) * inverse[start] + place.astype(np.uint64))
-    _, first, node = np.unique(path, return_index=True, return_inverse=True)
-    count = np.bincount(node, trained[word], len(first))
+    return mix((sums - sums[start] + terms[start]) * inverse[start] + place.astype(np.uint64))
+
+
+class Forks(NamedTuple):
+    """Nodes whose branches are spread over tasks, by path."""
+
+    beginnings: frozenset[bytes]
+    path: np.ndarray
+    count: np.ndarray
+    kinds: np.ndarray
+    hidden: np.ndarray
+
+
+def find_forks(steps: DataFrame, short: ShortContexts) -> Forks:
+    """The beginnings with over TRIE_BYTES of steps, one byte longer at a time.
+
+    There is at most one of a length for each TRIE_BYTES of distinct steps. A
+    word with its space is never split: at most 256 steps share it.
+    """
+    found, length, crowded = [], LOCAL_CONTEXT, steps
+    while True:
+        begin = F.substring("step", 1, length)
+        level = (
+            crowded.groupBy(begin.alias("begin"))
+            .agg(F.sum(F.length("step")).alias("bytes"), F.sum("trained").alias("n"),
+                 F.collect_set(F.when(F.col("trained") > 0, F.substring("step", length + 1, 1))).alias("next"))
+            .where((F.col("bytes") > TRIE_BYTES) & ~F.contains("begin", F.lit(b" "))).drop("bytes").collect()
+        )
+        if not level:
+            break
+        found += level
+        crowded = steps.where(begin.isin([bytes(r["begin"]) for r in level]))
+        length += 1
+    rows = []
+    for begin, n, following in found:
+        following = np.array([b[0] for b in following], np.int64)
+        _, place, symbol, _ = _symbols([bytes(begin)])
+        context = np.full(len(following), begin[-2] << 8 | begin[-1])
+        rows.append((_paths(place, symbol)[-1], n, len(following), short.two.count(context, following).sum()))
+    path, *values = (np.array(c, t) for c, t in zip(zip(*sorted(rows)) if rows else [()] * 4, (np.uint64, *[np.float64] * 3)))
+    return Forks(frozenset(bytes(r["begin"]) for r in found), path, *values)
+
+
+def _deal(forks: Forks):
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Name the beginning by which each step is dealt out: the shortest one that is not split."""
+        for batch in batches:
+            begins = []
+            for step in batch.column("step").to_pylist():
+                length = LOCAL_CONTEXT
+                while step[:length] in forks.beginnings:
+                    length += 1
+                begins.append(step[:length])
+            yield batch.append_column("begin", pa.array(begins, pa.binary()))
+
+    return deal
+
+
+def step_scores(steps: list[bytes], trained: np.ndarray, short: ShortContexts, forks: Forks) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(log10 probability, count of its word, whether it is the first one of its word) for each step.
+
+    ``steps`` holds all steps with the same beginnings; only forks have others elsewhere.
+    """
+    step, place, symbol, context = _symbols(steps)
+    path, first, node = np.unique(_paths(place, symbol), return_index=True, return_inverse=True)
+    count = np.bincount(node, trained[step], len(first))
     parent = np.where(place[first] > 0, node[np.maximum(first - 1, 0)], -1)
     children = np.flatnonzero((count > 0) & (parent >= 0))
     kinds = np.bincount(parent[children], minlength=len(first)).astype(np.float64)
-    # What the symbols seen after a long context make up of the counts of its last two bytes.
+    # What the bytes seen after a long context make up of the counts of its last two bytes.
     hidden = np.bincount(parent[children], short.two.count(context[first[children]], symbol[first[children]]), len(first))
+    count, kinds, hidden = (_find(forks.path, path, there, here) for there, here in ((forks.count, count), (forks.kinds, kinds), (forks.hidden, hidden)))
     long = place >= LOCAL_CONTEXT
     above = np.where(long, np.roll(node, 1), 0)
     total, distinct, own = np.where(long, count[above], 0), np.where(long, kinds[above], 0), count[node]
@@ -224,54 +273,57 @@ def word_scores(words: list[bytes], trained: np.ndarray, short: ShortContexts) -
     out[coded] = np.log10(own[coded] / (total + new)[coded])
     escaped = known & ~coded
     out[escaped] = np.log10(new[escaped] / (total + new)[escaped])
-    out += short.log_probability(place, symbol, context, ~coded, np.where(known, hidden[above], 0), distinct)
-    return np.bincount(word, out, len(words))
+    out += short.log_probability(symbol, context, ~coded & (place > 0), np.where(known, hidden[above], 0), distinct)
+    word = node[np.cumsum([len(s) for s in steps]) - 2]  # the node of the space after it
+    leads = np.zeros(len(steps), bool)
+    leads[np.unique(word, return_index=True)[1]] = True
+    return np.bincount(step, np.where(place > 0, out, 0), len(steps)), count[word], leads
 
 
-def _score_words(short: ShortContexts):
+def _score_steps(model):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Batches come sorted by word; they are cut where the first bytes change."""
-        waiting, waiting_size = [], 0
+        """Batches come sorted by step; they are cut where the beginning changes."""
+        waiting, waiting_bytes = [], 0
 
-        def scored(table: pa.Table) -> list[pa.RecordBatch]:
-            found = word_scores(table["word"].to_pylist(), table["trained"].to_numpy(), short)
-            ids, offsets = _word_ids(table["word"].cast(pa.large_binary()).combine_chunks().cast(pa.large_string()))
-            return table.append_column("score", pa.array(found)).append_column("id", pa.array(ids[offsets[:-1]])).combine_chunks().to_batches()
+        def scored(table: pa.Table) -> pa.RecordBatch:
+            steps, trained = table["step"].to_pylist(), table["trained"].to_numpy()
+            found, word_count, leads = step_scores(steps, trained, *model.value)
+            columns = [_ids_of(steps), word_count.astype(np.int64), leads, found, trained + table["other"].to_numpy()]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "word_count", "leads", "score", "uses"])
 
         for batch in batches:
             waiting.append(batch)
-            waiting_size += len(batch)
-            if waiting_size >= TRIE_WORDS:
+            waiting_bytes += batch.column("step").nbytes
+            if waiting_bytes >= TRIE_BYTES:
                 table = pa.Table.from_batches(waiting)
-                begins = [w[:LOCAL_CONTEXT] for w in table["word"].to_pylist()]
+                begins = table["begin"].to_pylist()
                 cut = next((i + 1 for i in range(len(begins) - 2, -1, -1) if begins[i] != begins[-1]), 0)
                 if cut:
-                    yield from scored(table[:cut])
-                    waiting, waiting_size = table[cut:].to_batches(), len(table) - cut
-        if waiting_size:
-            yield from scored(pa.Table.from_batches(waiting))
+                    yield scored(table[:cut])
+                    waiting = table[cut:].to_batches()
+                    waiting_bytes = sum(map(len, table[cut:]["step"].to_pylist()))
+        if sum(map(len, waiting)):
+            yield scored(pa.Table.from_batches(waiting))
 
     return score
 
 
-def _score_texts(known: dict[int, tuple[int, float, float]]):
-    """Sum up the known words of each text and list the others."""
-
+def _score_texts(shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        look_up = known.get
+        """Sum up the shared steps of each text and list the others."""
+        known_ids, *values = shared.value
         for batch in batches:
-            rows = []
-            for tokens in batch.column("ids").to_pylist():
-                found = [*map(look_up, tokens)]
-                rare = [t for t, f in zip(tokens, found) if f is None]
-                seen, base, model = map(math.fsum, zip(*filter(None, found))) if len(rare) < len(tokens) else (0, 0.0, 0.0)
-                rows.append((len(tokens), int(seen), base, model, rare))
-            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("row", "doc_id", "training")), *columns],
-                ["row", "doc_id", "training", "n_tokens", "n_known", "base_score", "score", "rare"],
-            )
+            for row, data, offsets in text_chunks(batch.column("text")):
+                ids, ranges = _text_step_ids(data, offsets)
+                at = np.minimum(np.searchsorted(known_ids, ids), len(known_ids) - 1)
+                there = known_ids[at] == ids
+                known, base, model = (np.add.reduceat(np.where(there, v[at], 0), ranges[:-1]) for v in values)
+                rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~there)])[ranges], pa.int32()), pa.array(ids[~there]))
+                columns = [pa.array(np.diff(ranges)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(model), rare]
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).slice(row, len(offsets) - 1) for c in ("row", "doc_id", "training")), *columns],
+                    ["row", "doc_id", "training", "n_tokens", "n_known", "base_score", "score", "rare"],
+                )
 
     return score
 
@@ -284,48 +336,33 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     smoothed word frequencies. Null and empty texts consist of the end sign.
     Repeated rows count and are scored each; other columns are ignored.
     """
-    spark = documents.sparkSession
+    share = documents.sparkSession.sparkContext.broadcast
     rows = documents.select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.coalesce(training, F.lit(False)).alias("training"), F.col("text").cast("string")
     )
-    words = materialize(
-        rows.select("text", "training").mapInArrow(_count_words, "word binary, trained long, other long")
-        .groupBy("word").agg(F.sum("trained").alias("trained"), F.sum("other").alias("other"))
+    steps = materialize(
+        rows.select("text", "training").mapInArrow(_count_steps, "step binary, trained long, other long")
+        .groupBy("step").agg(F.sum("trained").alias("trained"), F.sum("other").alias("other"))
     )
-    total, distinct = words.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count_if(F.col("trained") > 0)).first()
     contexts = (
-        words.where("trained > 0").select("word", "trained").mapInArrow(_short_contexts, "key long, n long")
+        steps.where("trained > 0").select("step", "trained").mapInArrow(_short_contexts, "key long, n long")
         .groupBy("key").agg(F.sum("n").alias("n")).toArrow()  # at most 256 for each short context
     )
     short = ShortContexts(contexts["key"].to_numpy(), contexts["n"].to_numpy())
-    base = F.log10((F.col("trained") + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
-    spelled = materialize(
-        words.repartition(F.substring("word", 1, LOCAL_CONTEXT)).sortWithinPartitions("word")
-        .mapInArrow(_score_words(short), "word binary, trained long, other long, score double, id long")
-        .select("id", "trained", base.alias("base_score"), "score", (F.col("trained") + F.col("other")).alias("uses"))
-    )
-    tokens = materialize(rows.mapInArrow(_tokenize, "row long, doc_id long, training boolean, ids array<long>"))
-    pairs = lambda texts: texts.select("row", "ids").mapInArrow(_pairs, "row long, before long, id long")
-    followed = materialize(pairs(tokens.where("training")).groupBy("before", "id").agg(F.count("*").alias("n")))
-    kinds = materialize(followed.groupBy(F.col("before").alias("id")).agg(F.count("*").alias("kinds")))
-    # Each different follower weighs as one escape. Every word of a text, its end sign too, stands before one other word.
-    escape = F.coalesce(F.log10(F.col("kinds") / (F.col("trained") + F.col("kinds"))), F.lit(0.0))
+    forks = find_forks(steps, short)
     scored = materialize(
-        spelled.join(kinds, "id", "left")
-        .select("id", (F.col("trained") > 0).cast("long").alias("n_known"), "base_score", (F.col("score") + escape).alias("score"), "uses")
-    )
-    # What a word gains over its spelling where it has followed the word before it: log10(1 + 10^odds).
-    odds = F.log10("n") - F.log10("kinds") - F.col("score")
-    gains = (
-        followed.join(kinds.withColumnRenamed("id", "before"), "before").join(spelled.select("id", "score"), "id")
-        .select(F.xxhash64("before", "id").alias("pair"), (F.greatest(odds, F.lit(0.0)) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(odds)))).alias("gain"))
+        steps.mapInArrow(_deal(forks), "step binary, trained long, other long, begin binary")
+        .repartition("begin").sortWithinPartitions("step")
+        .mapInArrow(_score_steps(share((short, forks))), "id long, word_count long, leads boolean, score double, uses long")
     )
-    gained = pairs(tokens).select("row", F.xxhash64("before", "id").alias("pair")).join(gains, "pair").groupBy("row").agg(F.sum("gain").alias("gain"))
-    common = scored.orderBy(F.desc("uses"), "id").limit(SHARED_WORDS).drop("uses").toArrow().to_pydict()
-    shared = dict(zip(common["id"], zip(common["n_known"], common["base_score"], common["score"])))
+    # Every step has one word: the sign before a text stands for the one after it.
+    total, distinct = scored.agg(F.coalesce(F.sum(F.when(F.col("leads"), F.col("word_count"))), F.lit(0)), F.count_if(F.col("leads") & (F.col("word_count") > 0))).first()
+    base = F.log10((F.col("word_count") + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
+    scored = scored.select("id", (F.col("word_count") > 0).cast("long").alias("n_known"), base.alias("base_score"), "score", "uses")
+    common = scored.orderBy(F.desc("uses"), "id").limit(SHARED_STEPS).drop("uses").toArrow().sort_by("id")
     parts = materialize(
-        tokens.mapInArrow(
-            _score_texts(shared),
+        rows.mapInArrow(
+            _score_texts(share([c.to_numpy() for c in common.columns])),
             "row long, doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>",
         )
     )
@@ -334,10 +371,10 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
         parts.select("row", F.explode("rare").alias("id")).join(scored.drop("uses"), "id")
         .groupBy("row").agg(*[F.sum(c).alias(f"rare_{c}") for c in sums])
     )
-    total_of = lambda c, *more: sum((F.coalesce(x, F.lit(0.0)) for x in (f"rare_{c}", *more)), F.col(c))
-    return parts.join(rare, "row", "left").join(gained, "row", "left").select(
-        "doc_id", "training", "n_tokens", (F.col("n_known") + F.coalesce("rare_n_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        total_of("base_score").alias("base_score"), total_of("score", "gain").alias("score"),
+    total_of = lambda c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0))
+    return parts.join(rare, "row", "left").select(
+        "doc_id", "training", "n_tokens", total_of("n_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        total_of("base_score").alias("base_score"), total_of("score").alias("score"),
     )
 
 

@@ -66,10 +66,10 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, fold: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash per word, and each row's range in them as offsets."""
+def find_words(data: np.ndarray, offsets: np.ndarray, fold: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash per word, and the place in ``data`` where it begins."""
     if len(data) == 0:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     x = fold[data]
     solid = x != 0
     begins, ends = solid.copy(), solid.copy()
@@ -83,7 +83,13 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, fold: np.ndarray = WORD_BY
     terms = x * power
     sums = np.cumsum(terms, dtype=np.uint64)
     hashes = (sums[ends] - sums[begins] + terms[begins]) * inverse[begins]
-    return mix(hashes + (ends - begins).astype(np.uint64)), np.searchsorted(begins, offsets)
+    return mix(hashes + (ends - begins).astype(np.uint64)), begins
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray, fold: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash per word, and each row's range in them as offsets."""
+    hashes, begins = find_words(data, offsets, fold)
+    return hashes, np.searchsorted(begins, offsets)
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
