@@ -49,7 +49,9 @@ SMOOTHING = 0.1
 COUNTED_STEPS = 400_000
 """Distinct steps that a task counts before it passes their counts on."""
 TRIE_BYTES = 1 << 20
-"""Bytes of steps whose branches are worked on at once; a beginning with more is split."""
+"""Bytes of steps from which their branches are worked on."""
+SPLIT_STEPS = 50_000
+"""Steps that share a beginning from which it is split."""
 
 
 def text_steps(text: str | None) -> list[bytes]:
@@ -206,9 +208,9 @@ class Forks(NamedTuple):
 
 
 def find_forks(steps: DataFrame, short: ShortContexts) -> Forks:
-    """The beginnings with over TRIE_BYTES of steps, one byte longer at a time.
+    """The beginnings with over SPLIT_STEPS steps, one byte longer at a time.
 
-    There is at most one of a length for each TRIE_BYTES of distinct steps. A
+    There is at most one of a length for each SPLIT_STEPS distinct steps. A
     word with its space is never split: at most 256 steps share it.
     """
     found, length, crowded = [], LOCAL_CONTEXT, steps
@@ -216,9 +218,9 @@ def find_forks(steps: DataFrame, short: ShortContexts) -> Forks:
         begin = F.substring("step", 1, length)
         level = (
             crowded.groupBy(begin.alias("begin"))
-            .agg(F.sum(F.length("step")).alias("bytes"), F.sum("trained").alias("n"),
+            .agg(F.count("*").alias("steps"), F.sum("trained").alias("n"),
                  F.collect_set(F.when(F.col("trained") > 0, F.substring("step", length + 1, 1))).alias("next"))
-            .where((F.col("bytes") > TRIE_BYTES) & ~F.contains("begin", F.lit(b" "))).drop("bytes").collect()
+            .where((F.col("steps") > SPLIT_STEPS) & ~F.contains("begin", F.lit(b" "))).drop("steps").collect()
         )
         if not level:
             break

@@ -38,10 +38,11 @@ def plain_score(text: str, seen: dict[tuple, Counter]) -> float:
     return score
 
 
-@pytest.mark.parametrize("at_once, shared", [(1 << 20, 1_000_000), (60, 5)])
-def test_scores_equal_those_of_a_plain_model(spark, monkeypatch, at_once, shared):
+@pytest.mark.parametrize("most, shared", [(50_000, 1_000_000), (3, 5)])
+def test_scores_equal_those_of_a_plain_model(spark, monkeypatch, most, shared):
     """Also where beginnings are split and most steps are looked up by a join."""
-    monkeypatch.setattr(language_model, "TRIE_BYTES", at_once)
+    monkeypatch.setattr(language_model, "SPLIT_STEPS", most)
+    monkeypatch.setattr(language_model, "TRIE_BYTES", 20 * most)
     monkeypatch.setattr(language_model, "SHARED_STEPS", shared)
     rng = random.Random(5)
     words = ["the", "then", "them", "theme", "a", "an", "Été", "x\0y", *(f"https://a.b/{i}" for i in range(12))]
