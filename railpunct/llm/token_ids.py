@@ -31,12 +31,11 @@ def text_encoder(path: str, drops_space: bool) -> Callable[[list[str | None]], l
     """A function from texts to their ids, as little-endian unsigned 32-bit integers.
 
     ``drops_space`` tells that the tokenizer ignores white space between words.
-    No special tokens are added, and their strings in a text are ordinary text.
+    No special tokens are added; where a text spells one out, it is that token.
     A null text has no ids.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     split = (_WORD if drops_space else _WORD_AND_SPACE_BEFORE).findall
     known: dict[str, bytes] = {}
 
