@@ -31,11 +31,14 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group.
+    """Keep the first document of each near-duplicate group, in the order of ``doc_id``.
 
     Rows get ids of their own for this, since a document may come twice under one id or without any.
+    The ids follow ``doc_id``, so that the same documents stay however the rows are stored.
     """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    row = F.monotonically_increasing_id()
+    in_order = docs.withColumn("_row", row).repartitionByRange("doc_id", "_row").sortWithinPartitions("doc_id", "_row")
+    rows = materialize(in_order.withColumn("_row", row))
     extra = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where(~F.col("kept")).select(F.col("doc_id").alias("_row"))
     return rows.join(extra, "_row", "left_anti").select(docs.columns)
 
