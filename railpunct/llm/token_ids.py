@@ -1,8 +1,9 @@
-"""Token ids of whole texts from a tokenizer file, encoding each distinct word once.
+"""Token ids of whole texts from a tokenizer file, encoding each distinct piece once.
 
-Byte-pair merges never cross from a word into the white space after it, so the
-ids of a text are those of its words in a row. Every executor process keeps the
-ids of the words it has met and sends only new ones to the tokenizer.
+Byte-pair merges never cross from a word into the white space after it, nor from
+a letter into a digit or punctuation, so the ids of a text are those of such
+pieces in a row. Every executor process keeps the ids of the pieces it has met
+and sends only new ones to the tokenizer.
 """
 
 from __future__ import annotations
@@ -22,8 +23,15 @@ LONGEST_CACHED = 64
 TEXTS_AT_ONCE = 64
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[^{_SPACE}]+")
-_WORD_AND_SPACE_BEFORE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_MARKS = [chr(c) for c in range(33, 127) if not chr(c).isalpha()]
+
+
+def _pieces(tokenizer: Tokenizer, drops_space: bool) -> re.Pattern:
+    """A pattern for pieces of text that can be encoded apart; characters of special tokens never part them."""
+    special = set("".join(token.content for token in tokenizer.get_added_tokens_decoder().values()))
+    marks = "".join(re.escape(c) for c in _MARKS if c not in special) or "\\n"
+    piece = f"[^{_SPACE}](?:[^{_SPACE}{marks}]+|(?<![A-Za-z])[{marks}])*"
+    return re.compile(piece if drops_space else f"[{_SPACE}]*{piece}|[{_SPACE}]+")
 
 
 @lru_cache(maxsize=4)
@@ -36,7 +44,7 @@ def text_encoder(path: str, drops_space: bool) -> Callable[[list[str | None]], l
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    split = (_WORD if drops_space else _WORD_AND_SPACE_BEFORE).findall
+    split = _pieces(tokenizer, drops_space).findall
     known: dict[str, bytes] = {}
 
     def encode(texts: list[str | None]) -> list[bytes]:

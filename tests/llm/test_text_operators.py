@@ -91,7 +91,7 @@ def test_near_duplicates_that_share_a_common_phrase_and_template_text(spark):
 @pytest.mark.parametrize("name, plain", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_ids_equal_those_of_whole_texts(name, plain, texts):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    texts = [*texts, "a <|startoftext|> b", "  <|endoftext|>\n c's<|endoftext|>d <|end"]
+    texts = [*texts, "a <|startoftext|> b", "  <|endoftext|>\n c's<|endoftext|>d <|end", "a.Σ! (x-ray's)'s 2nd,3RD...\n'tis a_b|c é.É e\u0301, https://a.b/c?d=1&e"]
     found = text_encoder(tokenizer_file(name), plain)(texts)
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
