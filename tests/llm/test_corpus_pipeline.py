@@ -34,6 +34,13 @@ def test_one_of_each_group_stays_whatever_the_ids(spark, folder):
     assert len(found) == 5
 
 
+def test_the_first_document_of_a_group_stays_however_rows_are_stored(spark, folder):
+    rain, train = TEXTS.values()
+    rows = [(9, rain), (4, train), (7, rain), (2, rain), (8, train)]
+    found = corpus_pipeline.drop_near_duplicates(spark, frame(spark, rows).repartition(3), folder)
+    assert kept(found) == [(2, rain), (4, train)]
+
+
 def test_documents_with_benchmark_items_go_whatever_the_ids(spark, folder):
     rows = [(None, f"question {ITEM} answer"), (1, f"{ITEM}?"), (1, TEXTS["rain"]), (None, TEXTS["train"]), (2, None)]
     found = corpus_pipeline.drop_benchmark_items(spark, frame(spark, rows), folder)
