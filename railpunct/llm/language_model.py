@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -64,8 +65,8 @@ def _count_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: dict[bool, Counter] = {True: Counter(), False: Counter()}
 
     def counted() -> pa.RecordBatch:
-        steps = list(seen[True] | seen[False])
-        columns = [pa.array(steps, pa.binary()), *(pa.array([seen[x][w] for w in steps], pa.int64()) for x in (True, False))]
+        steps = [*dict.fromkeys(chain(*seen.values()))]
+        columns = [pa.array(steps, pa.binary()), *(pa.array([seen[x].get(w, 0) for w in steps], pa.int64()) for x in (True, False))]
         return pa.RecordBatch.from_arrays(columns, ["step", "trained", "other"])
 
     for batch in batches:
@@ -243,7 +244,7 @@ def _deal(forks: Forks):
         for batch in batches:
             begins = []
             for step in batch.column("step").to_pylist():
-                length = LOCAL_CONTEXT
+                length = 2 if step[1:2] == b" " else LOCAL_CONTEXT  # a word stays with its space, where it is counted
                 while step[:length] in forks.beginnings:
                     length += 1
                 begins.append(step[:length])

@@ -56,3 +56,17 @@ def test_scores_equal_those_of_a_plain_model(spark, monkeypatch, most, shared):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: r["score"] for r in language_model.score_texts(table, F.col("doc_id") < 40).collect()}
     assert found == pytest.approx({i: plain_score(t, seen) for i, t in enumerate(texts)})
+
+
+def test_words_of_one_letter_count_once_wherever_their_steps_are_worked_on(spark, monkeypatch):
+    """Words, known words and word frequencies, with every beginning in a batch of its own."""
+    monkeypatch.setattr(language_model, "TRIE_BYTES", 1)
+    texts = ["z b z cat", "z dog z b", "the b z", "x", "x y the", ""]
+    counts = Counter(word for text in texts[:4] for word in [*text.split(), None])
+    total, base = counts.total(), lambda n: math.log10((n + 0.1) / (counts.total() + 0.1 * (len(counts) + 1)))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in language_model.score_texts(table, F.col("doc_id") < 4).collect()}
+    for i, text in enumerate(texts):
+        seen = [counts[word] for word in [*text.split(), None]]
+        assert (found[i]["n_tokens"], found[i]["n_known"], found[i]["train_tokens"]) == (len(seen), sum(n > 0 for n in seen), total)
+        assert found[i]["base_score"] == pytest.approx(sum(map(base, seen)))
