@@ -16,6 +16,7 @@ from railpunct.functions.parse import on_time_rate
 from railpunct.operators.versions import FIRST_FILE, file_ranks, row_versions
 from railpunct.plans.staging import clean_route_months
 from railpunct.plans.star import route_month_facts
+from railpunct.session import materialize
 from railpunct.sources.feeds import SNAPSHOT_FILE, TGV_ROUTE, feed_columns, read_feed
 
 _COUNTED = ("trains_ran", "trains_late_arrival")
@@ -55,7 +56,7 @@ def rates_by_file(feed: DataFrame) -> DataFrame:
     ever removed.
     """
     ranks = file_ranks(feed)
-    changes = _changes(feed, ranks)
+    changes = materialize(_changes(feed, ranks))  # read twice
     # A row per month, service and file: calendar size, whatever the number of routes.
     last = ranks.agg(F.max("file_rank")).scalar()
     grid = changes.groupBy("month_start", "service").agg(F.min("file_rank").alias("first")).select(
