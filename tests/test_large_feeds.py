@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from railpunct.operators.versions import latest_versions, row_versions
+from railpunct.operators.versions import FIRST_FILE, latest_versions, newest_versions, row_versions
 from railpunct.plans.findings import finding_runs
 from railpunct.plans.history import revisions
 from railpunct.sources.feeds import TGV_ROUTE, read_feed
@@ -26,3 +26,11 @@ def large_feed(spark, smallest):
 def test_rows_are_not_dealt_out_by_file(large_feed, query):
     assert "SortMergeJoin" not in query(large_feed)._jdf.queryExecution().executedPlan().toString()
 
+
+
+def test_newest_of_known_versions_moves_only_what_is_read(spark, scratch):
+    columns = {FIRST_FILE: "a", "_row_hash": "b", "date": "2026-01", "trains": "1", "comment": "none"}
+    spark.createDataFrame([tuple(columns.values())], [*columns]).write.parquet(f"{scratch}/versions")
+    newest = newest_versions(spark.read.parquet(f"{scratch}/versions"), ["date"]).select("trains")
+    assert "comment" not in newest._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in newest.collect()] == [("1",)]
