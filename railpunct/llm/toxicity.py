@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
@@ -30,8 +31,6 @@ LOOK_ALIKES = {
 
 THRESHOLD = 0.7
 """Score from which a document counts as toxic."""
-TRAINING_DOCUMENTS = 10_000
-"""Labelled documents of each class that the model is fitted on at most."""
 STEM_LENGTHS = (3, 4, 5, 6)
 DOUBT = 6.0
 """Clean documents that every word is credited with, so that rare words prove nothing."""
@@ -39,8 +38,14 @@ LEAST_EVIDENCE = 0.5
 LEVEL = 0.02
 """Score of a document without any telling word."""
 CACHED_WORDS = 600_000
+COUNTED_WORDS = 1_000_000
+"""Words and stems that a task counts before it passes the counts on."""
 KNOWN_WORD = 3
 """Labelled documents that make a word known, which helps to tell spaced-out words apart."""
+KNOWN_SHARE = 1.5e-4
+"""Share of the labelled documents that a known word must also be in. It bounds the words that a large corpus makes known."""
+LETTERS_SHARE = 1e-5
+"""Letter triples that are rarer than one in so many labelled documents count as unseen."""
 NEW_WORDS = 0.05
 """Share of words that are not known."""
 LONGEST_WORD = 40
@@ -166,46 +171,60 @@ class ToxicityModel:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of each class by word and stem, and the words' letter triples."""
+    """Documents of each class by word and stem, and the words' letter triples; a part may come several times."""
     seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
     triples: Counter = Counter()
+
+    def found() -> Iterator[pa.RecordBatch]:
+        for kind, counts in (("toxic", seen[1]), ("clean", seen[0]), ("letters", triples)):
+            yield pa.RecordBatch.from_arrays([pa.repeat(kind, len(counts)), pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["kind", "part", "n"])
+            counts.clear()
+
     for batch in batches:
-        for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
-            found = _words((text.as_py() or "").lower())
-            words = {w for x in found if 0 < len(w := _EDGES.sub("", x.translate(_JOINTS) if " " in x else x)) <= LONGEST_WORD}
+        for text, toxic in zip(_unpack(batch), batch.column("toxic").to_pylist()):
+            own = _words(text.as_py().lower())
+            words = {w for x in own if 0 < len(w := _EDGES.sub("", x.translate(_JOINTS) if " " in x else x)) <= LONGEST_WORD}
             seen[toxic].update({part for word in words for part in _parts(word)})
             for word in words:
                 if word.isalpha():
                     padded = f"  {word} "
                     triples.update(padded[i : i + 3] for i in range(len(padded) - 2))
-    for kind, counts in (("toxic", seen[1]), ("clean", seen[0]), ("letters", triples)):
-        yield pa.RecordBatch.from_arrays([pa.repeat(kind, len(counts)), pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["kind", "part", "n"])
+            if len(seen[0]) + len(seen[1]) + len(triples) > COUNTED_WORDS:
+                yield from found()
+    yield from found()
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text, which halves what is moved to its label and its near copies."""
+    for batch in batches:
+        packed = [zlib.compress(text.as_py().encode(), 1) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "packed"])
+
+
+def _unpack(batch: pa.RecordBatch) -> pa.Array:
+    return pa.array([zlib.decompress(text.as_py()).decode() for text in batch.column("packed")], pa.string())
 
 
 def _smallest_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        first = [int(values[0].view("int64")) if len(values) else None for _, values in shingle_sets(batch.column("text"), 5)]
+        first = [int(values[0].view("int64")) if len(values) else None for _, values in shingle_sets(_unpack(batch), 5)]
         yield batch.append_column("likeness", pa.array(first, pa.int64()))
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on at most TRAINING_DOCUMENTS texts of each class of ``doc_id, toxic``.
+    """Fit on the texts of all rows of ``doc_id, toxic`` whose label is 0 or 1.
 
     Near copies count once, as the text with the smallest id, since all words of
     a copied text would look telling. Null labels and texts are left out.
     """
-    chosen = [
-        labels.where(F.col("toxic") == toxic).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS) for toxic in (0, 1)
-    ]
+    labelled = labels.where("toxic in (0, 1)").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
     texts = (
-        documents.where("text is not null").select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-        .select("doc_id", F.col("toxic").cast("int"), "text")
-        .mapInArrow(_smallest_shingle, "doc_id long, toxic int, text string, likeness long")
-        .groupBy("likeness").agg(F.min(F.struct("doc_id", "toxic", "text")).alias("first")).select("first.toxic", "first.text")
+        documents.where("text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_pack, "doc_id long, packed binary")
+        .join(labelled.hint("shuffle_hash"), "doc_id").select("doc_id", "toxic", "packed")
+        .mapInArrow(_smallest_shingle, "doc_id long, toxic int, packed binary, likeness long")
+        .groupBy("likeness").agg(F.min(F.struct("doc_id", "toxic", "packed")).alias("first")).select("first.toxic", "first.packed")
     )
-    sizes = labels.agg(*[F.count_if(F.col("toxic") == toxic) for toxic in (0, 1)]).first()
-    stands_for = [max(1.0, n / TRAINING_DOCUMENTS) for n in sizes]
-    weight = stands_for[0] / stands_for[1]  # of a sampled clean document against a toxic one
+    size = labelled.count()
     counts = materialize(
         texts.mapInArrow(_count, "kind string, part string, n long").groupBy("part").pivot("kind", ["toxic", "clean", "letters"]).agg(F.sum("n")).na.fill(0)
     )
@@ -215,12 +234,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     judged = counts.where("toxic > 0").join(main_words, "part", "left").withColumn(
         "toxic", F.when(F.col("part").endswith("…"), F.col("toxic") - F.col("main")).otherwise(F.col("toxic"))
     )
-    evidence = F.col("toxic") / (F.col("toxic") + weight * F.col("clean") + DOUBT)
+    evidence = F.col("toxic") / (F.col("toxic") + F.col("clean") + DOUBT)
     telling = judged.select("part", evidence.alias("evidence")).where(f"evidence >= {LEAST_EVIDENCE}")
-    known = counts.where(f"toxic + clean >= {KNOWN_WORD} and part rlike '^\\\\p{{L}}+$'").select("part", (F.col("toxic") + F.col("clean")).alias("n"))
-    return ToxicityModel(  # all are bounded by the sample
+    known = counts.where(f"toxic + clean >= {max(KNOWN_WORD, KNOWN_SHARE * size)} and part rlike '^\\\\p{{L}}+$'").select("part", (F.col("toxic") + F.col("clean")).alias("n"))
+    return ToxicityModel(  # common or telling parts only, however many texts there are
         {r["part"]: r["evidence"] for r in telling.collect()},
-        LetterModel({r["part"]: r["letters"] for r in counts.where("letters > 0").collect()}, {r["part"]: r["n"] for r in known.collect()}),
+        LetterModel({r["part"]: r["letters"] for r in counts.where(f"letters > 0 and letters >= {LETTERS_SHARE * size}").collect()}, {r["part"]: r["n"] for r in known.collect()}),
     )
 
 

@@ -267,6 +267,14 @@ def test_toxic_words_within_long_and_joined_strings():
     assert [t for t in ("you,people", "x" * 5000, "idea/" * 500, "---") if model.score(t) >= 0.7] == []
 
 
+def test_toxicity_counts_every_labelled_document(spark):
+    # Made-up words, each in seven of 12,600 toxic texts: leaving out any text would leave its word untold.
+    texts = spark.range(12_600).selectExpr("id as doc_id", "concat_ws(' ', concat('zork', id div 7), id || 'a', id || 'b', id || 'c', id || 'd') as text")
+    model = toxicity.fit_toxicity(texts, texts.selectExpr("doc_id", "1 as toxic"))
+    assert {f"zork{i}" for i in range(1800)} <= model.evidence.keys()
+    assert model.evidence["zork0"] == pytest.approx(7 / 13)
+
+
 def test_toxicity_and_quality_hold_on_unseen_documents(spark, smallest):
     tables = smallest.replace("sf0.001", "sf0.1")
     labels = spark.read.parquet(f"{tables}/labels.parquet")
